@@ -83,25 +83,25 @@ def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
 
 
 def crosswalk_from(cands_by_panel: DataFrame, names: DataFrame, cutoff: float = CUTOFF,
-                   with_candidates: bool = False):
-    """Best candidate per (panel, admin) among scores >= cutoff.
+                   with_candidates: bool = False, key: str = "panel_id"):
+    """Best candidate per (key, admin) among scores >= cutoff.
 
-    ``cands_by_panel`` is (panel_id, country).  Returns (panel_id, admin,
-    country, score); with ``with_candidates`` also every passing pair with
-    ``is_best``.
+    ``cands_by_panel`` is (key, country), the key being a panel or a sheet.
+    Returns (key, admin, country, score); with ``with_candidates`` every
+    passing pair instead, with ``is_best``.
     """
     pairs = scored_pairs(cands_by_panel, names, cutoff).filter(F.col("score") >= cutoff)
-    per_panel = cands_by_panel.select("panel_id", "country").distinct().join(pairs, "country")
-    best = (per_panel.groupBy("panel_id", "admin")
+    per_panel = cands_by_panel.select(key, "country").distinct().join(pairs, "country")
+    best = (per_panel.groupBy(key, "admin")
             .agg(F.max(F.struct("score", "country")).alias("b"))
-            .select("panel_id", "admin", F.col("b.country").alias("country"),
+            .select(key, "admin", F.col("b.country").alias("country"),
                     F.col("b.score").alias("score")))
     if not with_candidates:
         return best
-    flagged = (per_panel.join(best.select("panel_id", "admin", F.col("country").alias("best_c")),
-                              ["panel_id", "admin"], "left")
+    flagged = (per_panel.join(best.select(key, "admin", F.col("country").alias("best_c")),
+                              [key, "admin"], "left")
                .withColumn("is_best", F.coalesce(F.col("country") == F.col("best_c"), F.lit(False)))
-               .select("panel_id", "admin", "country", "score", "is_best"))
+               .select(key, "admin", "country", "score", "is_best"))
     return flagged
 
 
@@ -124,47 +124,71 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def best_partner_in_rounds(pending: DataFrame, probe: str, group_cols: list[str],
-                           partners: DataFrame | None, candidates: DataFrame, names: DataFrame,
-                           thresholds=ROUND_THRESHOLDS) -> DataFrame:
-    """Exact best partner of each pending probe over all its allowed partners.
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-    ``probe`` is ``"admin"`` (partners are the group's candidates, given by
-    ``partners`` as (group_cols..., country)) or ``"country"`` (partners are all
-    boundary names; ``group_cols`` must then be empty).  Scores are always
-    score(country, admin).  Ties go to the greatest partner.  Returns
-    (group_cols..., probe, best, best_score); probes with no partner at all get
-    nulls.
+
+def best_admin_for_countries(countries: DataFrame, names: DataFrame,
+                             thresholds=ROUND_THRESHOLDS) -> DataFrame:
+    """(country, best_admin, best_score): the highest score(country, admin) over all names.
+
+    Ties go to the greatest admin.  Exact: a country is settled in the first
+    round whose threshold its best score so far reaches; the rest of its pairs
+    cannot reach that score.
     """
-    partner = "country" if probe == "admin" else "admin"
-    keys = [*group_cols, probe]
-    remaining = pending.select(*keys).distinct()
-    max_len = (candidates.select(F.max(F.length("country"))).first()[0] or 0)
-    best = None
-    resolved_parts = []
-    prev = None
+    remaining = countries.select("country").distinct()
+    max_len = names.select(F.max(F.length("admin"))).first()[0] or 0
+    max_len = max(max_len, remaining.select(F.max(F.length("country"))).first()[0] or 0)
+    best, done_parts, prev = None, [], None
     for t in thresholds:
-        if probe == "admin":
-            band_names = remaining.select("admin").distinct()
-            pairs = scored_pairs(candidates, band_names, t, prev, max_len)
-            scored = (pairs.join(partners.select(*group_cols, "country").distinct(), "country")
-                      .join(remaining, keys, "left_semi"))
-        else:
-            band_cands = remaining.select("country").distinct()
-            pairs = scored_pairs(band_cands, names, t, prev, max_len)
-            scored = pairs
-        round_best = scored.groupBy(*keys).agg(F.max(F.struct("score", partner)).alias("b"))
+        pairs = scored_pairs(remaining, names, t, prev, max_len)
+        round_best = pairs.groupBy("country").agg(F.max(F.struct("score", "admin")).alias("b"))
         if best is not None:
-            round_best = (round_best.unionByName(best.join(remaining, keys, "left_semi"))
-                          .groupBy(*keys).agg(F.max("b").alias("b")))
+            round_best = (round_best.unionByName(best.join(remaining, "country", "left_semi"))
+                          .groupBy("country").agg(F.max("b").alias("b")))
         best = _checkpointed(round_best)
         done = best.filter(F.col("b.score") >= t) if t > 0 else best
-        resolved_parts.append(done)
-        remaining = _checkpointed(remaining.join(done.select(*keys), keys, "left_anti"))
+        done_parts.append(done)
+        remaining = _checkpointed(remaining.join(done.select("country"), "country", "left_anti"))
+        prev = t
+    return _union_all(done_parts).select("country", F.col("b.admin").alias("best_admin"),
+                                         F.col("b.score").alias("best_score"))
+
+
+def best_country_for_admins(cands_by_panel: DataFrame, names: DataFrame, key: str = "panel_id",
+                            thresholds=ROUND_THRESHOLDS) -> DataFrame:
+    """(key, admin, best_country, best_score) for every group with candidates and every name.
+
+    Ties go to the greatest candidate.  Pair scores are shared by all groups.
+    After each round, a (group, admin) whose best reaches the round's
+    threshold is settled; a name is dropped from later rounds once it is
+    settled in every group.
+    """
+    cands = cands_by_panel.select(key, "country").distinct()
+    n_groups = cands.select(key).distinct().count()
+    max_len = cands.select(F.max(F.length("country"))).first()[0] or 0
+    active = names.select("admin").distinct()
+    settled, best, prev = None, None, None
+    for t in thresholds:
+        pairs = scored_pairs(cands, active, t, prev, max_len)
+        scored = pairs.join(cands, "country")
+        if settled is not None:
+            scored = scored.join(settled.select(key, "admin"), [key, "admin"], "left_anti")
+        round_best = scored.groupBy(key, "admin").agg(F.max(F.struct("score", "country")).alias("b"))
+        if best is not None:
+            round_best = (round_best.unionByName(best)
+                          .groupBy(key, "admin").agg(F.max("b").alias("b")))
+        merged = _checkpointed(round_best)
+        done = merged.filter(F.col("b.score") >= t) if t > 0 else merged
+        settled = done if settled is None else settled.unionByName(done)
+        settled = _checkpointed(settled)
+        best = merged.join(done.select(key, "admin"), [key, "admin"], "left_anti")
+        full = (settled.groupBy("admin").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= n_groups).select("admin"))
+        active = _checkpointed(active.join(full, "admin", "left_anti"))
         prev = t
-    result = resolved_parts[0]
-    for part in resolved_parts[1:]:
-        result = result.unionByName(part)
-    result = result.select(*keys, F.col(f"b.{partner}").alias("best"),
-                           F.col("b.score").alias("best_score"))
-    return pending.select(*keys).distinct().join(result, keys, "left")
+    return settled.select(key, "admin", F.col("b.country").alias("best_country"),
+                          F.col("b.score").alias("best_score"))

@@ -8,13 +8,16 @@ every panel in the same plan: the selection is just more grouping keys.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeatlas.functions.headers import DEFAULT_EXPORT_TYPE, DEFAULT_VALUE_TYPE
 from tradeatlas.functions.scales import (MISSING_COLOR, is_finite, log_scale_positive,
                                          log_scale_raw, minmax_bin, ramp_color)
-from tradeatlas.plans.context import PanelContext
+from tradeatlas.operators import feed as fd
+from tradeatlas.plans.context import PanelContext, checkpointed
 
 SELECTION = ["export_type", "value_type"]
 TOP_K = 15
@@ -183,3 +186,36 @@ def exporter_self_series(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("panel_id", "exporter", "matched_country",
                     F.coalesce("appended", F.lit(False)).alias("appended"),
                     F.coalesce("has_feature", F.lit(False)).alias("has_feature")))
+
+
+class FeedPanelContext(PanelContext):
+    """A panel context whose candidates and latest values come from the long feed.
+
+    Candidates are each panel's distinct feed countries (every type and
+    measure); the latest month is the panel's greatest period over all its
+    feed rows, chosen by date rather than by file position.
+    """
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        records = self.tables.export_records
+        return checkpointed(fd.latest_revisions(fd.valid_messages(records)))
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return self.feed.select("panel_id").distinct()
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return self.feed.select("panel_id", "country").distinct()
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        last = self.feed.groupBy("panel_id").agg(F.max("period").alias("period"))
+        return self.feed.join(last, ["panel_id", "period"]).select(
+            "panel_id", "country", *SELECTION, "value")
+
+
+def feed_choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel's map (Total, USD m) built from the long feed, latest month by date."""
+    return choropleth(FeedPanelContext(spark, data_dir)).select(*MAP_COLUMNS)
