@@ -14,6 +14,7 @@ from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def score(candidate: str, name: str) -> float:
@@ -29,7 +30,7 @@ def _score_batch(candidates: pd.Series, names: pd.Series) -> pd.Series:
 
 # Vectorised over Arrow batches.  Marked non-deterministic so that a filter on
 # its result does not make the optimizer evaluate it twice.
-score_udf = F.pandas_udf(_score_batch, "double").asNondeterministic()
+score_udf = F.pandas_udf(_score_batch, T.DoubleType()).asNondeterministic()
 
 
 def length_bound(len_a: int, len_b: int) -> float:
