@@ -24,13 +24,45 @@ def score(candidate: str, name: str) -> float:
     return SequenceMatcher(None, candidate, name, autojunk=False).ratio()
 
 
-def _score_batch(candidates: pd.Series, names: pd.Series) -> pd.Series:
-    return pd.Series([score(c, a) for c, a in zip(candidates, names)], dtype="float64")
+def _score_batch_at_least(candidates: pd.Series, names: pd.Series, floor: float) -> pd.Series:
+    """Exact scores; null for pairs whose character-count bound is below ``floor``.
 
+    Pairs are visited name by name so one matcher per name is reused (the
+    matcher indexes its second sequence once).  The character-count bound
+    (shared characters counted with multiplicity) is never below the score,
+    so skipping pairs under ``floor`` loses none at or above it.
+    """
+    out = [None] * len(candidates)
+    order = sorted(range(len(candidates)), key=lambda i: names.iat[i])
+    matcher = SequenceMatcher(None, autojunk=False)
+    current = None
+    for i in order:
+        c, a = candidates.iat[i], names.iat[i]
+        if a != current:
+            matcher.set_seq2(a)
+            current = a
+        if not c and not a:
+            out[i] = 1.0
+            continue
+        matcher.set_seq1(c)
+        if floor > 0 and matcher.quick_ratio() < floor:
+            continue
+        out[i] = matcher.ratio()
+    return pd.Series(out, dtype="float64")
 
-# Vectorised over Arrow batches.  Marked non-deterministic so that a filter on
-# its result does not make the optimizer evaluate it twice.
-score_udf = F.pandas_udf(_score_batch, T.DoubleType()).asNondeterministic()
+
+def score_udf_at_least(floor: float = 0.0):
+    """Vectorised score over Arrow batches; null below ``floor`` (see above).
+
+    Marked non-deterministic so that a filter on its result does not make the
+    optimizer evaluate it twice.
+    """
+    def batch(candidates: pd.Series, names: pd.Series) -> pd.Series:
+        return _score_batch_at_least(candidates, names, floor)
+    return F.pandas_udf(batch, T.DoubleType()).asNondeterministic()
+
+
+score_udf = score_udf_at_least(0.0)
 
 
 def length_bound(len_a: int, len_b: int) -> float:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeatlas.functions.similarity import score_udf
+from tradeatlas.functions.similarity import score_udf, score_udf_at_least
 from tradeatlas.operators.catalog import decode_headers
 from tradeatlas.operators.joins import bounded_broadcast
 from tradeatlas.operators.observations import current_sheets
@@ -67,19 +67,28 @@ def _length_band(names: DataFrame, lo_t: float, hi_t: float | None, max_len: int
 
 
 def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
-                 hi_t: float | None = None, max_len: int | None = None) -> DataFrame:
+                 hi_t: float | None = None, max_len: int | None = None,
+                 floor: float = 0.0) -> DataFrame:
     """(country, admin, score) for distinct pairs whose length bound lies in [lo_t, hi_t).
 
     ``candidates`` has a ``country`` column, ``names`` an ``admin`` column.
+    With ``floor`` > 0, pairs that provably score below it get a null score.
+    The pairs are spread round-robin over at least one partition per core
+    before the Python scoring step, which would otherwise inherit the
+    (possibly single) partition of a small candidate side.
     """
     cands = candidates.select("country").distinct().select(
         "country", F.length("country").alias("lc"))
     if max_len is None:
         max_len = (cands.agg(F.max("lc")).first()[0] or 0) if lo_t <= 0 else 1 << 20
     band = bounded_broadcast(_length_band(names, lo_t, hi_t, max_len))
-    pairs = cands.join(band, "lc")
-    return pairs.select("country", "admin",
-                        score_udf(F.col("country"), F.col("admin")).alias("score"))
+    pairs = cands.join(band, "lc").select("country", "admin")
+    spark = candidates.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    udf = score_udf if floor <= 0 else score_udf_at_least(floor)
+    return pairs.repartition(n).select(
+        "country", "admin", udf(F.col("country"), F.col("admin")).alias("score"))
 
 
 def crosswalk_from(cands_by_panel: DataFrame, names: DataFrame, cutoff: float = CUTOFF,
@@ -90,7 +99,8 @@ def crosswalk_from(cands_by_panel: DataFrame, names: DataFrame, cutoff: float =
     Returns (key, admin, country, score); with ``with_candidates`` every
     passing pair instead, with ``is_best``.
     """
-    pairs = scored_pairs(cands_by_panel, names, cutoff).filter(F.col("score") >= cutoff)
+    pairs = scored_pairs(cands_by_panel, names, cutoff, floor=cutoff).filter(
+        F.col("score") >= cutoff)
     per_panel = cands_by_panel.select(key, "country").distinct().join(pairs, "country")
     best = (per_panel.groupBy(key, "admin")
             .agg(F.max(F.struct("score", "country")).alias("b"))
