@@ -9,7 +9,7 @@ from tradeatlas.functions.headers import DEFAULT_EXPORT_TYPE, DEFAULT_VALUE_TYPE
 from tradeatlas.operators import feed as fd
 from tradeatlas.streaming.common import read_batches, run_to_end, table_stream, write_batch
 
-SNAPSHOT_STATE = F.struct("period", "loaded_at", "record_id", "value")
+SNAPSHOT_STATE = ("period", "loaded_at", "record_id", "value")
 TOP_K = 15
 
 
@@ -24,7 +24,7 @@ def start_snapshot_stream(spark: SparkSession, source: str, out_dir: str,
     series, not of messages.
     """
     valid = fd.valid_messages(table_stream(spark, source, "export_records", max_files_per_trigger))
-    state = valid.groupBy(*fd.SERIES).agg(F.max(SNAPSHOT_STATE).alias("s"))
+    state = valid.groupBy(*fd.SERIES).agg(F.max(F.struct(*SNAPSHOT_STATE)).alias("s"))
 
     def sink(df: DataFrame, bid: int) -> None:
         write_batch(df, f"{out_dir}/updates", bid)
