@@ -18,6 +18,7 @@ JOBS = {
     "current_observations": sheets.current_observations,
     "unparsed_dates": sheets.unparsed_dates,
     "out_of_order_rows": sheets.out_of_order_rows,
+    "sheet_revisions": sheets.sheet_revisions,
     "latest_snapshot": series.latest_snapshot,
     "trailing_periods": series.trailing_periods,
     "series_coverage": series.series_coverage,
@@ -34,7 +35,7 @@ def test_every_oracle_has_a_job():
     assert set(oracle_queries()) == set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_oracle(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
