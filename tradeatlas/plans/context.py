@@ -83,10 +83,24 @@ class PanelContext:
         return (self.current.select("panel_id", "sheet_id").join(d, "sheet_id", "left")
                 .select("panel_id", "sheet_id", F.coalesce("has_date", F.lit(False)).alias("has_date")))
 
+    def last_rows_obs(self, n: int) -> DataFrame:
+        """Observations of only the last ``n`` data lines of each current sheet.
+
+        Lines are cut per sheet before the unpivot (a per-sheet top-n that
+        Spark limits before its shuffle), so a snapshot or a trailing window
+        never expands the rest of a sheet.  Observations are dense, so a
+        series' last n rows are its sheet's last n lines.
+        """
+        newest = Window.partitionBy("sheet_id").orderBy(F.col("row_no").desc())
+        rows = (self.current_rows.withColumn("_rn", F.row_number().over(newest))
+                .filter(F.col("_rn") <= n).drop("_rn"))
+        sheets = self.tables.sheets.join(self.current.select("sheet_id"), "sheet_id", "left_semi")
+        return unpivot_sheets(sheets, self.current_columns, rows)
+
     @cached_property
     def snapshot(self) -> DataFrame:
         """Each current series' value in the last row of its sheet."""
-        return latest_by_row(self.current_obs)
+        return latest_by_row(self.last_rows_obs(1))
 
     @cached_property
     def options(self) -> DataFrame:

@@ -97,13 +97,15 @@ def feed_vs_sheet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_feed_records(spark: SparkSession, data_dir: str, lateness_days: int = LATENESS_DAYS):
     """Valid messages that arrived more than ``lateness_days`` after their month ended."""
-    valid = fd.dedupe_records(fd.valid_messages(Tables(spark, data_dir).export_records))
-    month_end = F.to_timestamp_ntz(F.last_day("period"))
+    valid = fd.valid_messages(Tables(spark, data_dir).export_records)
+    month_end = F.last_day("period").cast("timestamp_ntz")
     late = valid.withColumn("month_end", month_end).filter(
         F.col("loaded_at") > F.col("month_end") + F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
     seconds = F.unix_timestamp("loaded_at") - F.unix_timestamp("month_end")
-    return late.select("record_id", "panel_id", "period", "loaded_at",
+    # Copies of a message are identical; remove them after the (selective) filter.
+    late = late.select("record_id", "panel_id", "period", "loaded_at",
                        F.floor(seconds / 86400).cast("int").alias("days_late"))
+    return fd.dedupe_records(late)
 
 
 def approx_distinct_series(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
