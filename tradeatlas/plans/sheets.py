@@ -17,9 +17,16 @@ CURRENT_COLUMNS = ["panel_id", "sheet_id", "country", "export_type", "value_type
                    "period", "value"]
 
 
+WRITE_ORDER = ["panel_id", "sheet_id", *SERIES_KEY, "row_ord"]
+
+
 def write_observations(obs: DataFrame, path: str) -> None:
-    """Write an observations table, clustered by panel so per-panel reads prune files."""
-    obs.repartition("panel_id").sortWithinPartitions("sheet_id", *SERIES_KEY, "row_ord") \
+    """Write an observations table clustered by panel, so per-panel reads skip files.
+
+    Range partitioning on the full key samples the data, so a panel holding a
+    large share of the rows is split over many tasks instead of one.
+    """
+    obs.repartitionByRange(*WRITE_ORDER).sortWithinPartitions(*WRITE_ORDER) \
         .write.mode("overwrite").parquet(path)
 
 
@@ -76,8 +83,11 @@ def upsert_current(obs: DataFrame, path: str) -> None:
     The table is partitioned by panel; dynamic partition overwrite swaps each
     written panel's folder in one step and leaves other panels untouched, so a
     newer sheet replaces every row of its panel, including series it lacks.
+    Rows are range partitioned on the full key first: each task writes few
+    panel folders, and a large panel is spread over several tasks.
     """
-    (obs.select(*CURRENT_COLUMNS).repartition("panel_id")
+    order = ["panel_id", *SERIES_KEY, "row_ord"]
+    (obs.select(*CURRENT_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("panel_id").parquet(path))
 

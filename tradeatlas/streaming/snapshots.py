@@ -60,9 +60,10 @@ def rank_latest_month(values: DataFrame, k: int = TOP_K) -> DataFrame:
     ``values`` is (panel_id, country, period, value), one row per country month.
     """
     filled = values.filter(F.col("value").isNotNull())
-    latest = Window.partitionBy("panel_id")
-    filled = filled.withColumn("last", F.max("period").over(latest)).filter(
-        F.col("period") == F.col("last"))
+    # The latest month per panel is a partial aggregate, so a panel with many
+    # rows is reduced map-side; only that month's rows reach the ranking window.
+    last = filled.groupBy("panel_id").agg(F.max("period").alias("period"))
+    filled = filled.join(last, ["panel_id", "period"], "left_semi")
     order = Window.partitionBy("panel_id").orderBy(F.col("value").desc(), "country")
     return (filled.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("panel_id", "period", F.col("rank").cast("int").alias("rank"), "country",
