@@ -49,3 +49,33 @@ def test_request_stream_equals_batch(spark, data_root):
 def test_incremental_sheet_ingest_equals_current(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     same(sheet_stream.ingest_new_sheets(spark, d), sheets.current_observations(spark, d))
+
+
+def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.1")
+    from tradeatlas.session import fresh_path
+
+    state = fresh_path(spark, "sheet_ingest_test")
+    cuts = sheet_stream.Tables(spark, d).sheets.select("received_at").orderBy("received_at").collect()
+    middle = cuts[len(cuts) // 2].received_at
+    assert sheet_stream.ingest_new_sheets_run(spark, d, state, until=middle) == "start"
+
+    real = sheet_stream._overwrite_run
+    calls = {"n": 0}
+
+    def failing(df, path):
+        if path.endswith("/processed") and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("stopped before the commit")
+        real(df, path)
+
+    monkeypatch.setattr(sheet_stream, "_overwrite_run", failing)
+    try:
+        sheet_stream.ingest_new_sheets_run(spark, d, state)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(sheet_stream, "_overwrite_run", real)
+    assert sheet_stream.ingest_new_sheets_run(spark, d, state) is not None
+    assert sheet_stream.ingest_new_sheets_run(spark, d, state) is None
+    same(sheet_stream.committed_observations(spark, state), sheets.ingest_wide_sheets(spark, d))
+    same(sheet_stream.read_current(spark, f"{state}/current"), sheets.current_observations(spark, d))
