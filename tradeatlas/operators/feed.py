@@ -29,9 +29,15 @@ def quarantine_reason(df: DataFrame | None = None) -> Column:
             .when(F.col("period").isNull(), F.lit("missing_period")))
 
 
+def is_valid() -> Column:
+    """The validity rule as a plain conjunction, so every part reaches the scan."""
+    return (F.col("destination").isNotNull() & F.col("export_type").isNotNull()
+            & F.col("measure").isin(*MEASURES) & F.col("period").isNotNull())
+
+
 def valid_messages(records: DataFrame) -> DataFrame:
     """Valid messages in the observation naming: country, value_type; NaN as null."""
-    return (records.filter(quarantine_reason().isNull())
+    return (records.filter(is_valid())
             .select("record_id", "panel_id", F.col("destination").alias("country"),
                     "export_type", F.col("measure").alias("value_type"), "period",
                     F.when(~F.isnan("value"), F.col("value")).alias("value"), "loaded_at"))
