@@ -50,3 +50,10 @@ def test_job_matches_oracle(spark, data_root, folder, name):
     want = duckdb_rows(data_dir, oracle_queries()[name], cols)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_out_of_order_rows_with_small_buckets(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    df = sheets.out_of_order_rows(spark, data_dir, bucket_rows=7)
+    cols = df.columns
+    assert rows_of_spark(df, cols) == duckdb_rows(data_dir, oracle_queries()["out_of_order_rows"], cols)

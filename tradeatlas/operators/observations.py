@@ -89,3 +89,23 @@ def monthly_values(obs: DataFrame, key=("country", "export_type", "value_type"))
     agg = dated.groupBy("sheet_id", *key, "month").agg(
         F.max_by(F.struct("row_ord", "value"), F.col("row_ord")).alias("m"))
     return agg.select("sheet_id", *key, "month", F.col("m.value").alias("value"))
+
+
+def prior_running_max(rows: DataFrame, key: str, order: str, value: str,
+                      bucket_rows: int = 4096) -> DataFrame:
+    """Adds ``prior_max``: the greatest ``value`` of the rows before each row of its key.
+
+    A two-level prefix scan, so one very long key is not scanned by one task:
+    rows are cut into buckets of ``bucket_rows`` consecutive positions; bucket
+    maxima are a partial aggregate; the maximum over earlier buckets is a
+    window over that small table; and the running maximum inside a bucket is
+    a window over at most ``bucket_rows`` rows.
+    """
+    rows = rows.withColumn("_b", F.floor(F.col(order) / bucket_rows))
+    buckets = rows.groupBy(key, "_b").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = buckets.select(key, "_b", F.max("_bmax").over(earlier).alias("_prefix"))
+    inside = (Window.partitionBy(key, "_b").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_in", F.max(value).over(inside)).join(prefix, [key, "_b"])
+    return rows.withColumn("prior_max", F.greatest("_in", "_prefix")).drop("_b", "_in", "_prefix")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeatlas.operators import catalog as cat
 from tradeatlas.operators.catalog import SERIES_KEY
 from tradeatlas.operators.observations import (OBS_COLUMNS, current_sheets, dated_rows,
-                                               monthly_values, unpivot_sheets)
+                                               monthly_values, prior_running_max, unpivot_sheets)
 from tradeatlas.plans.context import PanelContext
 from tradeatlas.session import fresh_path
 from tradeatlas.sources.tables import Tables
@@ -118,13 +118,13 @@ def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("raw_date").alias("raw_cell")))
 
 
-def out_of_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_rows(spark: SparkSession, data_dir: str, bucket_rows: int = 4096) -> DataFrame:
     """Dated rows whose period is not later than every earlier dated row of the sheet."""
     t = Tables(spark, data_dir)
-    rows = dated_rows(t.sheet_rows, t.sheet_columns).filter(F.col("period").isNotNull())
-    before = (Window.partitionBy("sheet_id").orderBy("row_no")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("prior_max_period", F.max("period").over(before))
+    rows = (dated_rows(t.sheet_rows, t.sheet_columns).filter(F.col("period").isNotNull())
+            .select("sheet_id", "row_no", "period"))
+    rows = prior_running_max(rows, "sheet_id", "row_no", "period", bucket_rows)
+    rows = rows.withColumnRenamed("prior_max", "prior_max_period")
     return (rows.filter(F.col("period") <= F.col("prior_max_period"))
             .select("sheet_id", F.col("row_no").alias("row_ord"), "period", "prior_max_period"))
 
