@@ -92,8 +92,13 @@ def upsert_current(obs: DataFrame, path: str) -> None:
      .partitionBy("panel_id").parquet(path))
 
 
+CURRENT_SCHEMA = ("sheet_id bigint, country string, export_type string, value_type string, "
+                  "row_ord int, period timestamp_ntz, value double, panel_id bigint")
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    """The current observations table, partition column typed as declared."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
 
 
 def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:

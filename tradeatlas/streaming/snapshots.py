@@ -87,9 +87,11 @@ def topk_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = TOP_K) ->
     winners = winners.select("panel_id", "country", "period", "value", "loaded_at", "record_id")
     write_batch(winners, f"{out_dir}/values", batch_id, partition_cols=("panel_id",))
     spark = batch.sparkSession
-    touched = (spark.read.parquet(f"{out_dir}/values").filter(F.col("batch_id") == int(batch_id))
-               .select("panel_id").distinct())
-    values = spark.read.parquet(f"{out_dir}/values").join(touched, "panel_id", "left_semi")
+    schema = ("country string, period date, value double, loaded_at timestamp_ntz, "
+              "record_id bigint, panel_id bigint, batch_id int")
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/values")
+    touched = stored.filter(F.col("batch_id") == int(batch_id)).select("panel_id").distinct()
+    values = stored.join(touched, "panel_id", "left_semi")
     current = (values.groupBy("panel_id", "country", "period")
                .agg(F.max(F.struct("loaded_at", "record_id", "value")).alias("w"))
                .select("panel_id", "country", "period", F.col("w.value").alias("value")))
