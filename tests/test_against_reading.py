@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 import os
 
 import pytest
@@ -92,3 +93,66 @@ def test_view_request_answers(spark, data_root, tables):
                 want.append({"request_id": r.request_id, "rank": w["rank"], "admin": w["admin"],
                              "value": w["exports"]})
     check_rows(got, want, ["request_id", "rank"], ["admin", "value"])
+
+
+def test_view_request_validation(spark, data_root, tables):
+    t = tables["sf0.01"]
+    got = {r.request_id: r.status for r in
+           requests.view_request_validation(spark, os.path.join(data_root, "sf0.01")).collect()}
+    names = sorted(set(t["country_shapes"].admin))
+    want = {}
+    for r in t["view_requests"].itertuples():
+        sid = ref.current_sheet(t, r.panel_id, r.requested_at)
+        if sid is None:
+            want[r.request_id] = "no_sheet"
+            continue
+        sheet = ref.Sheet(t, sid)
+        types = {k[1] for k in sheet.catalog} | {"Total"}
+        measures = {k[2] for k in sheet.catalog} | {"USD m"}
+        if r.export_type is None or r.export_type not in types:
+            want[r.request_id] = "unknown_type"
+        elif r.value_type is None or r.value_type not in measures:
+            want[r.request_id] = "unknown_value_type"
+        elif r.action in ("country", "download_history") and r.admin not in ref.crosswalk(sheet, names):
+            want[r.request_id] = "unknown_admin"
+        else:
+            want[r.request_id] = "ok"
+    assert got == want
+
+
+def csv_number(x):
+    if x is None:
+        return None
+    text = format(Decimal(repr(x)), "f")
+    return text[:-2] if text.endswith(".0") else text
+
+
+def csv_line(*fields):
+    return ",".join("" if f is None else '"' + str(f).replace('"', '""') + '"' for f in fields)
+
+
+def test_csv_exports(spark, data_root, tables):
+    from tradeatlas.plans import exports
+
+    t = tables["sf0.01"]
+    d = os.path.join(data_root, "sf0.01")
+    got = {(r.panel_id, r.admin, r.line_no): r.line for r in exports.export_history_csv(spark, d).collect()}
+    want = {}
+    for p in sorted(set(t["sheets"].panel_id)):
+        sid = ref.current_sheet(t, p)
+        for a in ref.crosswalk(ref.Sheet(t, sid), sorted(set(t["country_shapes"].admin))):
+            rows = ref.history(t, sid, a)
+            if not rows:
+                continue
+            want[(p, a, 0)] = "index,date,exports"
+            for h in rows:
+                want[(p, a, h["index"] + 1)] = csv_line(h["index"], h["date"], csv_number(h["exports"]))
+    assert got == want
+    got = {(r.panel_id, r.line_no): r.line for r in exports.export_ranking_csv(spark, d).collect()}
+    want = {}
+    for p in sorted(set(t["sheets"].panel_id)):
+        want[(p, 0)] = "country,value"
+        for w in ref.top_k(t, p):
+            if w["rank"]:
+                want[(p, w["rank"])] = csv_line(w["admin"], csv_number(w["exports"]))
+    assert got == want
