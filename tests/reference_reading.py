@@ -112,7 +112,7 @@ _CROSSWALKS: dict = {}
 
 
 def crosswalk(sheet, names):
-    key = (id(sheet.rows), tuple(sorted(sheet.countries)), len(names))
+    key = (frozenset(sheet.countries), tuple(names))
     if key in _CROSSWALKS:
         return _CROSSWALKS[key]
     out = _CROSSWALKS[key] = {}
@@ -216,3 +216,59 @@ def history(t, sheet_id, admin, et="Total", vt="USD m", n=24):
         v = values[row]
         out.append({"index": i, "date": date, "exports": None if v is None else round(v, 1) + 0.0})
     return out
+
+
+def options(sheet):
+    types = sorted({k[1] for k in sheet.catalog})
+    measures = sorted({k[2] for k in sheet.catalog})
+    if "Total" not in types:
+        types = ["Total"] + types
+    if "USD m" not in measures:
+        measures = ["USD m"] + measures
+    return types, measures
+
+
+def feed_table(data_dir):
+    con = duckdb.connect()
+    return con.sql(f"""
+        SELECT panel_id, destination AS country, export_type, measure AS value_type, period,
+               arg_max_null(CASE WHEN isnan(value) THEN NULL ELSE value END, (loaded_at, record_id)) AS value
+        FROM '{data_dir}/export_records.parquet'
+        WHERE destination IS NOT NULL AND export_type IS NOT NULL AND period IS NOT NULL
+          AND measure IN ('USD m', '% of total')
+        GROUP BY ALL""").df()
+
+
+class _FeedSheet:
+    """The feed of one panel dressed as a sheet: candidates and latest-month values."""
+
+    def __init__(self, feed, panel_id):
+        f = feed[feed.panel_id == panel_id]
+        self.countries = set(f.country)
+        last = f.period.max()
+        at = f[f.period == last]
+        self.values = {(c, e, v): (None if x != x else x) for c, e, v, x in
+                       zip(at.country, at.export_type, at.value_type, at.value)}
+
+
+def feed_choropleth(t, feed, panel_id):
+    sheet = _FeedSheet(feed, panel_id)
+    cw = crosswalk(sheet, sorted(set(t["country_shapes"].admin)))
+    shapes = t["country_shapes"].sort_values("feature_id")
+    exporter = t["panels"][t["panels"].panel_id == panel_id].exporter.iloc[0]
+    rows = [(f, a, cw[a]) for f, a in zip(shapes.feature_id, shapes.admin) if a in cw]
+    if not any(a == exporter for _, a, _ in rows):
+        rows += [(f, a, None) for f, a in zip(shapes.feature_id, shapes.admin) if a == exporter]
+    out = []
+    for ord_, (f, a, c) in enumerate(rows):
+        x = sheet.values.get((c, "Total", "USD m"))
+        log = math.log1p(x) if x is not None and x > 0 else None
+        note = "Exporter (no data)" if a == exporter else ("No Data" if x is None else "")
+        out.append({"map_ord": ord_, "feature_id": f, "admin": a, "exports": x,
+                    "exports_log": log, "note": note})
+    logs = [r["exports_log"] for r in out if r["exports_log"] is not None]
+    lo, hi = (min(logs), max(logs)) if logs else (None, None)
+    for r in out:
+        r["color_bin"] = bin_of(r["exports_log"], lo, hi)
+        r["custom_color"] = GREY if r["color_bin"] is None else COLOR_RAMP[r["color_bin"]]
+    return out
