@@ -267,3 +267,47 @@ def test_feed_choropleth(spark, data_root, tables):
     check_rows([r.asDict() for r in maps.feed_choropleth_table(spark, d).collect()], want,
                ["panel_id", "feature_id"],
                ["map_ord", "admin", "exports", "exports_log", "note", "color_bin", "custom_color"])
+
+
+def test_candidates_histories_and_members(spark, data_root, tables):
+    from tradeatlas.plans import matching
+
+    t = tables["sf0.01"]
+    d = os.path.join(data_root, "sf0.01")
+    names = sorted(set(t["country_shapes"].admin))
+    got = {(r.panel_id, r.admin, r.country): (r.score, r.is_best)
+           for r in matching.close_match_candidates(spark, d).collect()}
+    want = {}
+    for p in panels_of(t):
+        sheet = ref.Sheet(t, ref.current_sheet(t, p))
+        cw = ref.crosswalk(sheet, names)
+        for a in names:
+            for c in sheet.countries:
+                s = ref.score(c, a)
+                if s >= 0.7:
+                    want[(p, a, c)] = (s, cw.get(a) == c)
+    assert got == want
+    want_hist = []
+    for p in panels_of(t):
+        sid = ref.current_sheet(t, p)
+        sheet = ref.Sheet(t, sid)
+        types, measures = ref.options(sheet)
+        for a in ref.crosswalk(sheet, names):
+            for et in types:
+                for vt in measures:
+                    want_hist += [dict(h, panel_id=p, admin=a, export_type=et, value_type=vt)
+                                  for h in ref.history(t, sid, a, et, vt)]
+    check_rows([r.asDict() for r in series.country_history_all_selections(spark, d).collect()],
+               want_hist, ["panel_id", "export_type", "value_type", "admin", "index"],
+               ["date", "exports"])
+    members = set()
+    for p in panels_of(t):
+        members |= {w["admin"] for w in ref.top_k(t, p) if w["rank"]}
+    want = []
+    for p in panels_of(t):
+        for r in ref.choropleth(t, p):
+            inside = r["admin"] in members
+            want.append({"panel_id": p, "feature_id": r["feature_id"], "is_member": inside,
+                         "custom_color": r["custom_color"] if inside else ref.GREY})
+    check_rows([r.asDict() for r in maps.highlight_top_members(spark, d).collect()], want,
+               ["panel_id", "feature_id"], ["is_member", "custom_color"])
