@@ -35,15 +35,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series month was revised, with its first and current value."""
     valid = fd.valid_messages(Tables(spark, data_dir).export_records)
+    order = fd.revision_order()
     agg = valid.groupBy(*fd.FEED_KEY).agg(
         F.count_distinct("record_id").alias("n_versions"),
-        F.min(F.struct("loaded_at", "record_id", "value")).alias("first"),
-        F.max(F.struct("loaded_at", "record_id", "value")).alias("last"))
-    return agg.select(*fd.FEED_KEY, "n_versions",
-                      F.col("first.value").alias("first_value"),
-                      F.col("first.loaded_at").alias("first_loaded_at"),
-                      F.col("last.value").alias("latest_value"),
-                      F.col("last.loaded_at").alias("latest_loaded_at"))
+        F.min_by("value", order).alias("first_value"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max_by("value", order).alias("latest_value"),
+        F.max("loaded_at").alias("latest_loaded_at"))
+    return agg.select(*fd.FEED_KEY, "n_versions", "first_value", "first_loaded_at",
+                      "latest_value", "latest_loaded_at")
 
 
 def dense_panel(feed: DataFrame) -> DataFrame:
