@@ -65,19 +65,24 @@ _ID_OFFSET = 2 ** 63
 _ID_SPAN = 2 ** 64
 
 
-def revision_order() -> Column:
-    """(loaded_at, record_id) as one exact decimal(38,0) with the same ordering.
+def time_then_id(ts: str, ident: str) -> Column:
+    """(timestamp_ntz ``ts``, bigint ``ident``) as one exact decimal(38,0), same order.
 
-    Aggregating ``max_by(x, revision_order())`` keeps every aggregation buffer
+    Aggregating ``max_by(x, key)`` with this key keeps every aggregation buffer
     fixed width, so Spark uses a hash aggregate (partial before the shuffle)
     instead of sorting both sides as it does for a maximum over a struct.
     """
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
     high = micros.cast("decimal(38,0)") + F.lit(Decimal(_MICROS_OFFSET))
-    low = F.col("record_id").cast("decimal(38,0)") + F.lit(Decimal(_ID_OFFSET))
+    low = F.col(ident).cast("decimal(38,0)") + F.lit(Decimal(_ID_OFFSET))
     return (high * F.lit(Decimal(_ID_SPAN)) + low).cast("decimal(38,0)")
 
 
+def revision_order() -> Column:
+    """The order of revisions: loaded_at, then record_id."""
+    return time_then_id("loaded_at", "record_id")
+
+
 def latest_revisions(valid: DataFrame) -> DataFrame:
     """The current message of every series month (greatest loaded_at, then record_id).
 

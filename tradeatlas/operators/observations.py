@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeatlas.functions.parsing import parse_number, parse_period
+from tradeatlas.operators.feed import time_then_id
 from tradeatlas.operators.catalog import SERIES_KEY, date_columns, series_catalog
 
 OBS_COLUMNS = ["sheet_id", "panel_id", "country", "export_type", "value_type",
@@ -47,11 +48,11 @@ def current_sheets(sheets: DataFrame) -> DataFrame:
 
     Returns (panel_id, sheet_id, received_at, n_sheets).
     """
-    agg = (sheets.groupBy("panel_id")
-           .agg(F.max(F.struct("received_at", "sheet_id")).alias("cur"),
-                F.count(F.lit(1)).alias("n_sheets")))
-    return agg.select("panel_id", F.col("cur.sheet_id").alias("sheet_id"),
-                      F.col("cur.received_at").alias("received_at"), "n_sheets")
+    order = time_then_id("received_at", "sheet_id")
+    return (sheets.groupBy("panel_id")
+            .agg(F.max_by("sheet_id", order).alias("sheet_id"),
+                 F.max("received_at").alias("received_at"),
+                 F.count(F.lit(1)).alias("n_sheets")))
 
 
 def current_only(df: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def current_only(df: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def latest_by_row(obs: DataFrame, key=("panel_id", *SERIES_KEY)) -> DataFrame:
     """Per series, the row with the greatest row_ord (its value may be null)."""
-    agg = obs.groupBy(*key).agg(F.max_by(F.struct("row_ord", "period", "value"),
-                                         F.col("row_ord")).alias("l"))
-    return agg.select(*key, "l.row_ord", "l.period", "l.value")
+    return obs.groupBy(*key).agg(F.max("row_ord").alias("row_ord"),
+                                 F.max_by("period", "row_ord").alias("period"),
+                                 F.max_by("value", "row_ord").alias("value"))
 
 
 def trailing_rows(obs: DataFrame, n: int = 24, key=("panel_id", *SERIES_KEY)) -> DataFrame:
@@ -86,9 +87,8 @@ def month_of(period: F.Column) -> F.Column:
 def monthly_values(obs: DataFrame, key=("country", "export_type", "value_type")) -> DataFrame:
     """Per sheet, series and month, the value of the greatest row_ord in that month."""
     dated = obs.filter(F.col("period").isNotNull()).withColumn("month", month_of(F.col("period")))
-    agg = dated.groupBy("sheet_id", *key, "month").agg(
-        F.max_by(F.struct("row_ord", "value"), F.col("row_ord")).alias("m"))
-    return agg.select("sheet_id", *key, "month", F.col("m.value").alias("value"))
+    return dated.groupBy("sheet_id", *key, "month").agg(
+        F.max_by("value", "row_ord").alias("value"))
 
 
 def prior_running_max(rows: DataFrame, key: str, order: str, value: str,

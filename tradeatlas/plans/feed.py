@@ -88,7 +88,7 @@ def feed_vs_sheet_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = (ctx.current_obs.filter(F.col("period").isNotNull())
              .withColumn("month", month_of(F.col("period")))
              .groupBy(*fd.SERIES, "month")
-             .agg(F.max_by(F.col("value"), F.col("row_ord")).alias("sheet_value")))
+             .agg(F.max_by("value", "row_ord").alias("sheet_value")))
     feed = feed_observations(spark, data_dir).select(
         *fd.SERIES, F.col("period").alias("month"), F.col("value").alias("feed_value"))
     both = sheet.join(feed, [*fd.SERIES, "month"])
