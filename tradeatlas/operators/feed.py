@@ -22,7 +22,7 @@ SERIES = ["panel_id", "country", "export_type", "value_type"]
 FEED_COLUMNS = [*FEED_KEY, "value", "loaded_at", "record_id"]
 
 
-def quarantine_reason(df: DataFrame | None = None) -> Column:
+def quarantine_reason() -> Column:
     """The first failed rule, or null for a valid message."""
     return (F.when(F.col("destination").isNull(), F.lit("missing_destination"))
             .when(F.col("export_type").isNull(), F.lit("missing_export_type"))

@@ -16,7 +16,6 @@ batches into one snapshot when the log grows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeatlas.operators import feed as fd
 from tradeatlas.streaming.common import read_batches, run_to_end, table_stream, write_batch
