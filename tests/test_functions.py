@@ -146,3 +146,26 @@ def test_revision_order_follows_loaded_at_then_record_id(spark):
     df = spark.createDataFrame(rows, "loaded_at timestamp_ntz, record_id bigint")
     got = [(r.loaded_at, r.record_id) for r in df.orderBy(revision_order()).collect()]
     assert got == sorted(rows)
+
+
+def test_geometry_validation(spark):
+    from tradeatlas.sources.boundaries import geometry_ok
+
+    # made-up shapes, valid and broken in one way each
+    sq = "[[-10,10],[-10,-10],[10,-10],[10,10],[-10,10]]"
+    cases = [
+        ('{"type":"Polygon","coordinates":[' + sq + ']}', True),
+        ('{"type":"Polygon","coordinates":[' + sq + ',[[1,1],[2,1],[2,2],[1,1]]]}', True),
+        ('{"type":"MultiPolygon","coordinates":[[' + sq + '],[' + sq + ']]}', True),
+        ('{"type":"Polygon","coordinates":[[[-10,10],[-10,-10],[10,-10],[10,10]]]}', False),
+        ('{"type":"Polygon","coordinates":[[[0,0],[1,0],[0,0]]]}', False),
+        ('{"type":"Polygon","coordinates":[[[0,0],[181,0],[1,1],[0,0]]]}', False),
+        ('{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,91],[0,0]]]}', False),
+        ('{"type":"MultiPolygon","coordinates":[[' + sq + '],[[[0,0],[1,0],[0,0]]]]}', False),
+        ('{"type":"Point","coordinates":[1,2]}', False),
+        ('{"type":"Polygon","coordinates":[[[0,0],[1,0]', False),
+        (None, False),
+    ]
+    df = spark.createDataFrame([(i, g) for i, (g, _) in enumerate(cases)], "i int, g string")
+    got = [r[0] for r in df.orderBy("i").select(geometry_ok(F.col("g"))).collect()]
+    assert got == [ok for _, ok in cases]
