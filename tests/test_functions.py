@@ -135,19 +135,6 @@ def test_score_udf_floor_never_hides_a_passing_pair(spark):
         assert (r.f == r.s) if r.s >= 0.7 else (r.f is None or r.f == r.s)
 
 
-def test_revision_order_follows_loaded_at_then_record_id(spark):
-    import datetime as dt
-
-    from tradeatlas.operators.feed import revision_order
-
-    rows = [(dt.datetime(2024, 1, 1), -2**63), (dt.datetime(2024, 1, 1), 2**63 - 1),
-            (dt.datetime(2024, 1, 1, 0, 0, 0, 1), -5), (dt.datetime(1, 1, 1), 7),
-            (dt.datetime(9999, 12, 31, 23, 59, 59, 999999), 0), (dt.datetime(2024, 1, 1), 0)]
-    df = spark.createDataFrame(rows, "loaded_at timestamp_ntz, record_id bigint")
-    got = [(r.loaded_at, r.record_id) for r in df.orderBy(revision_order()).collect()]
-    assert got == sorted(rows)
-
-
 def test_geometry_validation(spark):
     from tradeatlas.sources.boundaries import geometry_ok
 
