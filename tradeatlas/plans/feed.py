@@ -49,19 +49,22 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_panel(feed: DataFrame) -> DataFrame:
     """Every series of a panel over every month from the panel's first to last period.
 
-    The month grid per panel comes from ``sequence`` over its range; series are
-    joined to it on panel_id, and values are attached with a left join.
+    Each series' (month, value) pairs are gathered into one map (at most one
+    entry per calendar month of the panel's span, since the feed holds one row
+    per series month) and joined with the small per-panel bounds; the month
+    grid is then generated in place with ``sequence`` and filled by map
+    lookup.  Two shuffles: one by series, one tiny one for the bounds.
     """
-    bounds = feed.groupBy("panel_id").agg(F.min("period").alias("p0"), F.max("period").alias("p1"))
-    months = bounds.select("panel_id", "p0", F.explode(F.sequence(
-        F.trunc("p0", "month"), F.trunc("p1", "month"), F.expr("interval 1 month"))).alias("period"))
-    months = months.withColumn("row_ord", F.months_between("period", F.trunc("p0", "month"))
-                               .cast("int")).drop("p0")
-    series = feed.select(*fd.SERIES).distinct()
-    grid = series.join(months, "panel_id")
-    values = feed.select(*fd.SERIES, "period", "value")
-    return grid.join(values, [*fd.SERIES, "period"], "left").select(
-        *fd.SERIES, "row_ord", "period", "value")
+    bounds = feed.groupBy("panel_id").agg(F.trunc(F.min("period"), "month").alias("p0"),
+                                          F.trunc(F.max("period"), "month").alias("p1"))
+    series = feed.groupBy(*fd.SERIES).agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("vals"))
+    grid = series.join(bounds, "panel_id").select(
+        *fd.SERIES, "p0", "vals",
+        F.explode(F.sequence("p0", "p1", F.expr("interval 1 month"))).alias("period"))
+    return grid.select(*fd.SERIES,
+                       F.months_between("period", "p0").cast("int").alias("row_ord"),
+                       "period", F.try_element_at("vals", F.col("period")).alias("value"))
 
 
 def feed_dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
