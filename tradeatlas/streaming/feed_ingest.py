@@ -26,16 +26,17 @@ QUARANTINE_SCHEMA = "record_id bigint, panel_id bigint, reason string, loaded_at
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Apply one micro-batch of raw feed messages to the table (idempotent)."""
-    batch.persist()
-    try:
-        winners = fd.latest_revisions(fd.valid_messages(batch))
-        write_batch(winners.select(*fd.FEED_COLUMNS), f"{table_dir}/updates", batch_id)
-        bad = fd.dedupe_records(fd.invalid_messages(batch))
-        write_batch(bad.select("record_id", "panel_id", "reason", "loaded_at"),
-                    f"{table_dir}/quarantine", batch_id)
-    finally:
-        batch.unpersist()
+    """Apply one micro-batch of raw feed messages to the table (idempotent).
+
+    The batch is read twice (valid and invalid rows) rather than cached: the
+    second pass is a selective filter over the batch's files, which measured
+    faster than building an in-memory copy of the whole batch.
+    """
+    winners = fd.latest_revisions(fd.valid_messages(batch))
+    write_batch(winners.select(*fd.FEED_COLUMNS), f"{table_dir}/updates", batch_id)
+    bad = fd.dedupe_records(fd.invalid_messages(batch))
+    write_batch(bad.select("record_id", "panel_id", "reason", "loaded_at"),
+                f"{table_dir}/quarantine", batch_id)
 
 
 def start_feed_ingest(spark: SparkSession, source: str, table_dir: str,
