@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-import reference_reading as ref
+import rule_reading as ref
 from tradeatlas.plans import maps, requests, series
 
 

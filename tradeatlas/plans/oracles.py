@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the queries whose result SQL can state exactly.
+"""DuckDB statements of what each query returns, for the queries SQL can state exactly.
 
 Each file in ``sql/`` is named for the query it states and reads the input
 tables as views under their own names.  Tests compare the Spark jobs with
