@@ -81,6 +81,7 @@ def test_log_scales(spark):
 
 
 def test_header_decoding(spark):
+    # made-up sheet headers, clean and dirty
     headers = ["Exports, Autos, EV, Korea, South, USD m",
                "Exports, Autos, Plug-in, Peru, USD m",
                "Exports, Autos, Électrique, Peru, USD m",
@@ -104,6 +105,7 @@ def test_header_decoding(spark):
 
 
 def test_cell_parsing(spark):
+    # made-up cell texts, including deliberately broken numbers and dates
     cells = ["", "NA", "NaN", "n/a", " 12.5 ", "1e3", "-0.5", "1,000", "Infinity", "1e999", None, ".5"]
     got = one_col(spark, cells, "string", parsing.parse_number)
     assert got == [None, None, None, None, 12.5, 1000.0, -0.5, None, None, None, None, 0.5]
