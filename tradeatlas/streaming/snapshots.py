@@ -76,26 +76,42 @@ def _ranked_subset(valid: DataFrame) -> DataFrame:
                         & (F.col("country") != WORLD))
 
 
-def topk_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = TOP_K) -> None:
-    """Fold one micro-batch into the per-panel values and re-rank the panels it touched.
+VALUES_SCHEMA = ("country string, period date, value double, loaded_at timestamp_ntz, "
+                 "record_id bigint, panel_id bigint")
+
 
-    Values live in a table partitioned by panel and batch; re-ranking joins it
-    with the touched panels (dynamic partition pruning reads only their
-    folders) and replaces those panels' rankings.
+def topk_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = TOP_K) -> None:
+    """Merge one micro-batch into the per-panel values and re-rank the panels it touched.
+
+    ``values/`` holds, per panel folder, the current (loaded_at, record_id)
+    winner of every (country, month) for Total in USD m.  A batch merges its
+    winners with the touched panels' stored rows by the same maximum,
+    check-points the merge (which also cuts its lineage to the files it
+    replaces) and rewrites only those panel folders; the ranking of those
+    panels is replaced the same way.  The work per batch is bounded by the
+    touched panels' size, not by the number of earlier batches, and replaying
+    a batch gives the same folders because the merge is idempotent.
     """
-    winners = fd.latest_revisions(_ranked_subset(fd.valid_messages(batch)))
-    winners = winners.select("panel_id", "country", "period", "value", "loaded_at", "record_id")
-    write_batch(winners, f"{out_dir}/values", batch_id, partition_cols=("panel_id",))
+    from tradeatlas.plans.context import checkpointed
+
     spark = batch.sparkSession
-    schema = ("country string, period date, value double, loaded_at timestamp_ntz, "
-              "record_id bigint, panel_id bigint, batch_id int")
-    stored = spark.read.schema(schema).parquet(f"{out_dir}/values")
-    touched = stored.filter(F.col("batch_id") == int(batch_id)).select("panel_id").distinct()
-    values = stored.join(touched, "panel_id", "left_semi")
-    current = (values.groupBy("panel_id", "country", "period")
-               .agg(F.max(F.struct("loaded_at", "record_id", "value")).alias("w"))
-               .select("panel_id", "country", "period", F.col("w.value").alias("value")))
-    ranked = rank_latest_month(current, k)
+    cols = ["country", "period", "value", "loaded_at", "record_id", "panel_id"]
+    winners = checkpointed(fd.latest_revisions(_ranked_subset(fd.valid_messages(batch)))
+                           .select(*cols))
+    touched = winners.select("panel_id").distinct()
+    stored = read_batches(spark, f"{out_dir}/values", VALUES_SCHEMA).join(touched, "panel_id",
+                                                                         "left_semi")
+    merged = (winners.unionByName(stored.select(*cols))
+              .groupBy("panel_id", "country", "period")
+              .agg(F.max(F.struct("loaded_at", "record_id", "value")).alias("w"))
+              .select("country", "period", F.col("w.value").alias("value"),
+                      F.col("w.loaded_at").alias("loaded_at"),
+                      F.col("w.record_id").alias("record_id"), "panel_id"))
+    merged = checkpointed(merged)
+    (merged.repartitionByRange("panel_id", "country", "period")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("panel_id").parquet(f"{out_dir}/values"))
+    ranked = rank_latest_month(merged.select("panel_id", "country", "period", "value"), k)
     # A touched panel with no value left still replaces its old ranking: it
     # gets one marker row with a null rank.
     empty = (touched.join(ranked.select("panel_id").distinct(), "panel_id", "left_anti")
