@@ -40,7 +40,7 @@ def map_values(ctx: PanelContext, selections: DataFrame) -> DataFrame:
     snap = ctx.snapshot.select("panel_id", "country", *SELECTION, F.col("value").alias("exports"))
     rows = ctx.map_features.join(selections, "panel_id")
     return (rows.join(snap, ["panel_id", "country", *SELECTION], "left")
-            .join(ctx.exporters, "panel_id"))
+            .join(ctx.exporters, "panel_id", "left"))
 
 
 def _notes(df: DataFrame) -> F.Column:
