@@ -108,3 +108,27 @@ def prior_running_max(rows: DataFrame, key: str, order: str, value: str,
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_in", F.max(value).over(inside)).join(prefix, [key, "_b"])
     return rows.withColumn("prior_max", F.greatest("_in", "_prefix")).drop("_b", "_in", "_prefix")
+
+
+def previous_in_order(df: DataFrame, key: str, order: list[str], value: str,
+                      n_ranges: int | None = None) -> DataFrame:
+    """Adds ``previous``: ``value`` of the row just before each row of its key in ``order``.
+
+    A plain lag over a window partitioned by ``key`` orders a hot key in one
+    task.  Here rows are range partitioned on (key, order...), which splits a
+    large key over several ranges; the lag is taken inside each (key, range);
+    and the first row of a range takes the last row of the key's previous
+    range, found in a small table of range tails.
+    """
+    spark = df.sparkSession
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy(key, "_part").orderBy(*order)
+    ranged = ranged.withColumn("_prev", F.lag(value).over(inside))
+    tails = (ranged.groupBy(key, "_part")
+             .agg(F.max_by(F.col(value), F.struct(*order)).alias("_tail")))
+    before = Window.partitionBy(key).orderBy("_part")
+    tails = tails.select(key, "_part", F.lag("_tail").over(before).alias("_tail_before"))
+    return (ranged.join(tails, [key, "_part"])
+            .withColumn("previous", F.coalesce("_prev", "_tail_before"))
+            .drop("_part", "_prev", "_tail_before"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeatlas.operators import catalog as cat
 from tradeatlas.operators.catalog import SERIES_KEY
 from tradeatlas.operators.observations import (OBS_COLUMNS, current_sheets, dated_rows,
-                                               monthly_values, prior_running_max, unpivot_sheets)
+                                               monthly_values, previous_in_order,
+                                               prior_running_max, unpivot_sheets)
 from tradeatlas.plans.context import PanelContext
 from tradeatlas.session import fresh_path
 from tradeatlas.sources.tables import Tables
@@ -134,10 +135,11 @@ def out_of_order_rows(spark: SparkSession, data_dir: str, bucket_rows: int = 409
             .select("sheet_id", F.col("row_no").alias("row_ord"), "period", "prior_max_period"))
 
 
-def previous_sheets(sheets: DataFrame) -> DataFrame:
+def previous_sheets(sheets: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """(sheet_id, previous_sheet_id, panel_id) for every redelivery."""
-    order = Window.partitionBy("panel_id").orderBy("received_at", "sheet_id")
-    return (sheets.withColumn("previous_sheet_id", F.lag("sheet_id").over(order))
+    prev = previous_in_order(sheets.select("sheet_id", "panel_id", "received_at"), "panel_id",
+                             ["received_at", "sheet_id"], "sheet_id", n_ranges)
+    return (prev.withColumnRenamed("previous", "previous_sheet_id")
             .filter(F.col("previous_sheet_id").isNotNull())
             .select("sheet_id", "previous_sheet_id", "panel_id"))
 
