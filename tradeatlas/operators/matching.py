@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tradeatlas.functions.similarity import score_udf, score_udf_at_least
 from tradeatlas.operators.catalog import decode_headers
 from tradeatlas.operators.joins import bounded_broadcast
+from tradeatlas.session import default_parallelism
 from tradeatlas.operators.observations import current_sheets
 
 CUTOFF = 0.7
@@ -83,9 +84,7 @@ def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
         max_len = (cands.agg(F.max("lc")).first()[0] or 0) if lo_t <= 0 else 1 << 20
     band = bounded_broadcast(_length_band(names, lo_t, hi_t, max_len))
     pairs = cands.join(band, "lc").select("country", "admin")
-    spark = candidates.sparkSession
-    n = max(spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = default_parallelism(candidates.sparkSession)
     udf = score_udf if floor <= 0 else score_udf_at_least(floor)
     return pairs.repartition(n).select(
         "country", "admin", udf(F.col("country"), F.col("admin")).alias("score"))

@@ -44,7 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder in it")
     return root.rstrip("/")
@@ -58,6 +61,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``SparkContext.checkpoint`` use the configured shared folder."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the server uses spark.checkpoint.dir itself
+        return root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (the shuffle partition count when unknown)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        return max(spark.sparkContext.defaultParallelism, shuffle)
+    except Exception:
+        return shuffle
