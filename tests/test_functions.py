@@ -158,3 +158,16 @@ def test_geometry_validation(spark):
     df = spark.createDataFrame([(i, g) for i, (g, _) in enumerate(cases)], "i int, g string")
     got = [r[0] for r in df.orderBy("i").select(geometry_ok(F.col("g"))).collect()]
     assert got == [ok for _, ok in cases]
+
+
+def test_periods_ignore_the_session_time_zone(spark):
+    # a zone whose clocks jumped at midnight: 2018-11-04 00:00 did not exist there
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = one_col(spark, ["2018-11-04", "2018-11", "2018-11-04 00:30:00"], "string",
+                      parsing.parse_period)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [d.isoformat() for d in got] == ["2018-11-04T00:00:00", "2018-11-01T00:00:00",
+                                            "2018-11-04T00:30:00"]

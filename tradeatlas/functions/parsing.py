@@ -28,11 +28,17 @@ def parse_number(cell: Column) -> Column:
 
 
 def parse_period(cell: Column, formats=PERIOD_FORMATS) -> Column:
-    """timestamp_ntz from one of the accepted layouts; anything else gives null."""
+    """timestamp_ntz from one of the accepted layouts; anything else gives null.
+
+    The wall time is read directly as timestamp_ntz, so the session time zone
+    (and its daylight-saving gaps) cannot shift it; the lenient parse only
+    decides whether the text is a real date (2020-02-30 is not).
+    """
     text = trimmed(cell)
     expr = None
     for pattern, fmt in formats:
-        parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+        valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+        parsed = F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
         expr = (F.when(text.rlike(pattern), parsed) if expr is None
                 else expr.when(text.rlike(pattern), parsed))
     return expr
