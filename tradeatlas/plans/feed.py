@@ -104,7 +104,8 @@ def late_feed_records(spark: SparkSession, data_dir: str, lateness_days: int = L
     month_end = F.last_day("period").cast("timestamp_ntz")
     late = valid.withColumn("month_end", month_end).filter(
         F.col("loaded_at") > F.col("month_end") + F.expr(f"INTERVAL {int(lateness_days)} DAYS"))
-    seconds = F.unix_timestamp("loaded_at") - F.unix_timestamp("month_end")
+    # Both are wall times (timestamp_ntz), so no time zone enters the difference.
+    seconds = F.expr("timestampdiff(SECOND, month_end, loaded_at)")
     # Copies of a message are identical; remove them after the (selective) filter.
     late = late.select("record_id", "panel_id", "period", "loaded_at",
                        F.floor(seconds / 86400).cast("int").alias("days_late"))
