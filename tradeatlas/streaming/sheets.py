@@ -103,9 +103,11 @@ def ingest_new_sheets(spark: SparkSession, data_dir: str, n_runs: int = 4) -> Da
 
     state_dir = fresh_path(spark, "sheet_ingest")
     sheets = Tables(spark, data_dir).sheets
-    micros = sheets.select(F.unix_micros(F.col("received_at").cast("timestamp")).alias("us"))
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    micros = sheets.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, received_at)").alias("us"))
     cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.0)
     for cut in [*cuts, None]:
-        until = None if cut is None else F.timestamp_micros(F.lit(int(cut)))
+        until = (None if cut is None else
+                 F.expr(f"timestampadd(MICROSECOND, {int(cut)}, {epoch})"))
         ingest_new_sheets_run(spark, data_dir, state_dir, until)
     return read_current(spark, f"{state_dir}/current")
