@@ -138,7 +138,8 @@ def scan_documents(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     listed = F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter(spans, lambda s, k=rule.kind: s["kind"] == k)).cast("long")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long")
               .alias(f"n_{rule.kind}") for rule in RULES]
     return (docs.select("doc_id", blob_id(F.col("text")).alias("blob"))
             .join(found, "blob", "left")
@@ -146,16 +147,19 @@ def scan_documents(spark: SparkSession, data_dir: str, ledger_dir: str | None =
                     listed.alias("spans")))
 
 
+def _masked(text: Column, rule: Rule) -> Column:
+    hidden = F.zip_with(
+        _matches(text, rule, 0), _matches(text, rule, rule.group),
+        lambda whole, part: F.when(F.length(part) >= rule.least,
+                                   F.repeat(F.lit("*"), F.length(whole))).otherwise(whole))
+    return F.array_join(F.zip_with(F.split(text, rule.pattern, -1), hidden,
+                                   lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
+
+
 def masked(text: Column, rules=RULES) -> Column:
     """``text`` with every secret's characters replaced by asterisks."""
     for rule in rules:
-        hidden = F.zip_with(
-            _matches(text, rule, 0), _matches(text, rule, rule.group),
-            lambda whole, part, least=rule.least: F.when(
-                F.length(part) >= least, F.repeat(F.lit("*"), F.length(whole))).otherwise(whole))
-        text = F.array_join(F.zip_with(
-            F.split(text, rule.pattern, -1), hidden,
-            lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
+        text = _masked(text, rule)
     return text
 
 
