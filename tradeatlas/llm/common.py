@@ -8,7 +8,7 @@ from tradeatlas.session import fresh_path
 
 
 # Entries per worker and memo, and the characters of the longest key kept.
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 400_000
 LONGEST_MEMO_KEY = 64
 
 

@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,7 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.memo: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def encode(self, text: str, words_at_once: int = 20_000) -> bytes:
         odd = any(c in text for c in _NOT_SPACE)
@@ -134,14 +136,28 @@ class WordEncoder:
         return b"".join(parts)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, and tell their ids apart by where they start."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
+        """Encode new words.
+
+        Punctuation after a letter is a token of its own, so words are encoded without it;
+        ASCII words are lower-cased first, as the tokenizer does.
+        """
+        split = []
+        for word in words:
+            stem = word.rstrip(".,;:!?")
+            stem = stem if stem and stem[-1].lower().isalpha() else word
+            split.append((stem.lower() if stem.isascii() else stem, word[len(stem):]))
+        if len(self.stems) > MEMO_ENTRIES:
+            self.stems.clear()
+        new = [part for part in dict.fromkeys(chain.from_iterable(split)) if part not in self.stems]
+        # One call encodes all of them; their ids are told apart by where they start.
+        encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
         starts = np.array([start for start, _ in encoded.offsets])
-        ends = np.cumsum([len(w) + 1 for w in words])
-        cuts = [0, *np.searchsorted(starts, ends).tolist()]
-        for word, first, last in zip(words, cuts, cuts[1:]):
-            self.memo[word] = ids[first:last].tobytes()
+        cuts = [0, *np.searchsorted(starts, np.cumsum([len(part) + 1 for part in new])).tolist()]
+        ids = np.array(encoded.ids, "<u4")
+        for part, first, last in zip(new, cuts, cuts[1:]):
+            self.stems[part] = ids[first:last].tobytes()
+        for word, (stem, tail) in zip(words, split):
+            self.memo[word] = self.stems[stem] + self.stems[tail]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
