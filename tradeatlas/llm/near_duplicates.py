@@ -8,9 +8,9 @@ enough to look up every chunk with each one of its symbols left out.  Pairs of 0
 overlap that differ in more places still share such a key but for about one in
 40,000.
 
-Documents that share a key are not paired all with all.  Everyone is compared with the
-first document of the key; most groups are then connected.  Only members of different
-components are compared further.  Every link is confirmed on the full shingle sets.
+Documents that share a key are not paired all with all.  Everyone is compared with one
+leader of the key, which connects most groups.  Only members of different components
+are compared further.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -105,6 +105,50 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: i
     return both.filter(100 * shared >= percent * union).select("a", "b")
 
 
+def _linked(shared: DataFrame, confirm) -> DataFrame:
+    """``node`` and ``component`` of everyone linked to another member of one of its keys.
+
+    In each round the members of a key that are not yet connected to its leader, another
+    one each time, are compared with it.  Once few comparisons are left, or a round finds
+    no link, members of different components are compared with each other.
+    """
+    spark = shared.sparkSession
+    links = spark.createDataFrame([], "a bigint, b bigint")
+    found = spark.createDataFrame([], "node bigint, component bigint")
+    size, turn, fresh = shared.count(), 0, 1
+    while True:
+        labelled = shared.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        leaders = labelled.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("leader")
+        ).filter("low < high").select("key", "n", F.col("leader.id").alias("leader"),
+                                      F.col("leader.component").alias("main"))
+        rows = stored(labelled.join(leaders, "key"), "open-keys")
+        others = rows.filter("component != main")
+        left = others.agg(F.sum("n")).first()[0]
+        if left is None:
+            return found
+        last = not fresh or (turn > 0 and left <= 2 * size)
+        if last:
+            x, y = others.alias("x"), rows.alias("y")
+            pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
+                           & (F.col("x.component") != F.col("y.component"))
+                           & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                           & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= MOST_BITS)
+                           ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        else:
+            pairs = others.select(F.col("leader").alias("a"), F.col("id").alias("b"))
+        new = stored(confirm(pairs.distinct()), "links")
+        fresh = new.count()
+        links = links.union(new)
+        if fresh:
+            found = connected_components(links)
+        if last:
+            return found
+        turn += 1
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -117,9 +161,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(signed.filter("n_shingles > 0").groupBy("fingerprint", "symbols")
                      .agg(F.min("doc_id").alias("id")), "shingle-classes")
     keyed = chunk_keys(classes).repartition("key")
-    firsts = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = stored(keyed.join(firsts.filter("first < last").select("key", "first"), "key"),
-                    "shared-keys")
+    several = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = stored(keyed.join(several.filter("low < high").select("key"), "key"), "shared-keys")
 
     # Full sets, only of documents that share a key.  A table of at most SCREEN_SLOTS
     # hash values keeps most other texts out of the join.
@@ -137,27 +180,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = stored(screened.join(needed, "id").select("id", "text").dropDuplicates(["id"])
                   .mapInArrow(full_sets, "id bigint, shingles array<bigint>"), "shingle-sets")
 
-    with_first = shared.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = stored(_confirmed(with_first.distinct(), classes, sets, percent), "links")
-    found = connected_components(links)
-
-    # Keys whose members are still in several components: compare across these.
-    labelled = shared.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.min_by("component", "id").alias("main"))
-             .filter("low < high").select("key", "main"))
-    open_rows = stored(labelled.join(mixed, "key"), "open-keys")
-    left, right = open_rows.filter("component != main").alias("l"), open_rows.alias("r")
-    across = left.join(right, (F.col("l.key") == F.col("r.key"))
-                       & (F.col("l.component") != F.col("r.component"))
-                       & (F.col("r.id") != F.col("r.first")) & (F.col("l.id") != F.col("l.first"))
-                       & ((F.col("r.component") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
-                       & (F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= MOST_BITS))
-    pairs = across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    more = _confirmed(pairs, classes, sets, percent)
-    found = connected_components(links.union(more))
-
+    found = _linked(shared, lambda pairs: _confirmed(pairs, classes, sets, percent))
     named = (classes.join(found.withColumnRenamed("node", "id"), "id", "left")
              .select("fingerprint", F.coalesce("component", "id").alias("component")))
     return signed.join(named, "fingerprint", "left").select(
