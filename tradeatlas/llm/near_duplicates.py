@@ -30,6 +30,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # Pairs of 0.8 overlap exceed either about once in a million.
 MOST_SYMBOLS, MOST_BITS = 30, 18
 SCREEN_SLOTS = 1 << 18
+# Rounds in which the members of a key are compared with a leader only.
+LEADERS = 3
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 63, SYMBOLS, "u8") | np.uint64(1)
@@ -109,8 +111,8 @@ def _linked(shared: DataFrame, confirm) -> DataFrame:
     """``node`` and ``component`` of everyone linked to another member of one of its keys.
 
     In each round the members of a key that are not yet connected to its leader, another
-    one each time, are compared with it.  Once few comparisons are left, or a round finds
-    no link, members of different components are compared with each other.
+    one each time, are compared with it.  Once few comparisons are left, a round finds no
+    link or ``LEADERS`` rounds are over, members of different components are compared with each other.
     """
     spark = shared.sparkSession
     links = spark.createDataFrame([], "a bigint, b bigint")
@@ -124,12 +126,14 @@ def _linked(shared: DataFrame, confirm) -> DataFrame:
             F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("leader")
         ).filter("low < high").select("key", "n", F.col("leader.id").alias("leader"),
                                       F.col("leader.component").alias("main"))
-        rows = stored(labelled.join(leaders, "key"), "open-keys")
+        rows = labelled.join(leaders, "key")
         others = rows.filter("component != main")
-        left = others.agg(F.sum("n")).first()[0]
+        led = stored(others.groupBy(F.col("leader").alias("a"), F.col("id").alias("b"))
+                     .agg(F.sum("n").alias("n")), "led")
+        left = led.agg(F.sum("n")).first()[0]
         if left is None:
             return found
-        last = not fresh or (turn > 0 and left <= 2 * size)
+        last = not fresh or turn == LEADERS or (turn > 0 and left <= 2 * size)
         if last:
             x, y = others.alias("x"), rows.alias("y")
             pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
@@ -138,7 +142,7 @@ def _linked(shared: DataFrame, confirm) -> DataFrame:
                            & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= MOST_BITS)
                            ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         else:
-            pairs = others.select(F.col("leader").alias("a"), F.col("id").alias("b"))
+            pairs = led.select("a", "b")
         new = stored(confirm(pairs.distinct()), "links")
         fresh = new.count()
         links = links.union(new)
