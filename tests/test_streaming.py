@@ -58,7 +58,7 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monk
     state = fresh_path(spark, "sheet_ingest_test")
     cuts = sheet_stream.Tables(spark, d).sheets.select("received_at").orderBy("received_at").collect()
     middle = cuts[len(cuts) // 2].received_at
-    assert sheet_stream.ingest_new_sheets_run(spark, d, state, until=middle) == "start"
+    assert sheet_stream.ingest_new_sheets_run(spark, d, state, until=middle) == "after-0-sheets"
 
     real = sheet_stream._overwrite_run
     calls = {"n": 0}
@@ -78,4 +78,4 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monk
     assert sheet_stream.ingest_new_sheets_run(spark, d, state) is not None
     assert sheet_stream.ingest_new_sheets_run(spark, d, state) is None
     same(sheet_stream.committed_observations(spark, state), sheets.ingest_wide_sheets(spark, d))
-    same(sheet_stream.read_current(spark, f"{state}/current"), sheets.current_observations(spark, d))
+    same(sheet_stream.current_table(spark, state), sheets.current_observations(spark, d))

@@ -20,25 +20,15 @@ MISSING_COLOR = "#dddddd"
 
 
 def ramp_colors(stops=RAMP_STOPS, n_bins: int = N_BINS, lookup_size: int = LOOKUP_SIZE) -> list[str]:
-    """Sample ``n_bins`` colours from a linear ramp through ``stops``.
+    """``n_bins`` colours along the straight lines between evenly spaced ``stops``.
 
-    The ramp is first tabulated at ``lookup_size`` evenly spaced points; bin
-    ``i`` reads entry ``min(floor(lookup_size * i / (n_bins - 1)), lookup_size - 1)``
-    and each channel is rounded to the nearest integer (ties to even).
+    Bins read the nearest lower of ``lookup_size`` evenly spaced points of the ramp.
     """
-    rgb = np.array([[int(s[k:k + 2], 16) / 255.0 for k in (1, 3, 5)] for s in stops])
-    knots = np.linspace(0.0, 1.0, len(stops))
-    grid = np.linspace(0.0, 1.0, lookup_size)
-    table = np.empty((lookup_size, 3))
-    table[0], table[-1] = rgb[0], rgb[-1]
-    seg = np.searchsorted(knots, grid[1:-1])
-    frac = (grid[1:-1] - knots[seg - 1]) / (knots[seg] - knots[seg - 1])
-    table[1:-1] = frac[:, None] * (rgb[seg] - rgb[seg - 1]) + rgb[seg - 1]
-    colors = []
-    for i in range(n_bins):
-        k = min(int(lookup_size * (i / (n_bins - 1))), lookup_size - 1)
-        colors.append("#" + "".join(format(round(v * 255), "02x") for v in table[k]))
-    return colors
+    points = np.minimum(np.arange(n_bins) / (n_bins - 1) * lookup_size, lookup_size - 1).astype(int)
+    at = points / (lookup_size - 1) * (len(stops) - 1)
+    channels = [np.interp(at, range(len(stops)), [int(s[k:k + 2], 16) for s in stops]).round().astype(int)
+                for k in (1, 3, 5)]
+    return ["#%02x%02x%02x" % rgb for rgb in zip(*channels)]
 
 
 COLOR_RAMP = ramp_colors()

@@ -64,13 +64,14 @@ def ignored_headers(sheet_columns: DataFrame) -> DataFrame:
             .select("sheet_id", "col_no", "header"))
 
 
-def dimension_options(decoded: DataFrame, key: str = "sheet_id",
+def dimension_options(decoded: DataFrame, owners: DataFrame, key: str = "sheet_id",
                       default_type: str = DEFAULT_EXPORT_TYPE,
                       default_value_type: str = DEFAULT_VALUE_TYPE) -> DataFrame:
-    """Selector options per ``key`` from decoded headers (shadowed ones included).
+    """Selector options of every ``key`` in ``owners``, from decoded headers (shadowed ones too).
 
     country: distinct countries by first col_no.  export_type and value_type:
-    distinct values sorted by code point, the default put first only if absent.
+    distinct values sorted by code point, the default put first only if absent; a sheet
+    without series headers has just the defaults.
     Returns (key, dimension, position, value).
     """
     countries = (decoded.groupBy(key, "country").agg(F.min("col_no").alias("ord"))
@@ -80,7 +81,7 @@ def dimension_options(decoded: DataFrame, key: str = "sheet_id",
     parts = [countries]
     for dim, default in (("export_type", default_type), ("value_type", default_value_type)):
         present = decoded.select(key, F.col(dim).alias("value")).distinct()
-        keys = decoded.select(key).distinct()
+        keys = owners.select(key).distinct()
         missing_default = keys.withColumn("value", F.lit(default)).join(
             present, [key, "value"], "left_anti")
         parts.append(present.select(key, F.lit(dim).alias("dimension"), "value",

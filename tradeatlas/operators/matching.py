@@ -48,6 +48,10 @@ def panel_candidates(sheets: DataFrame, sheet_columns: DataFrame) -> DataFrame:
     return decoded.select("sheet_id", "country").distinct().join(cur, "sheet_id")
 
 
+# Strings cannot be longer, so this bounds nothing away.
+LONGEST_STRING = (1 << 31) - 1
+
+
 def _length_band(names: DataFrame, lo_t: float, hi_t: float | None, max_len: int) -> DataFrame:
     """Names exploded over the partner lengths whose bound lies in [lo_t, hi_t)."""
     la = F.length("admin")
@@ -81,7 +85,7 @@ def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
     cands = candidates.select("country").distinct().select(
         "country", F.length("country").alias("lc"))
     if max_len is None:
-        max_len = (cands.agg(F.max("lc")).first()[0] or 0) if lo_t <= 0 else 1 << 20
+        max_len = (cands.agg(F.max("lc")).first()[0] or 0) if lo_t <= 0 else LONGEST_STRING
     band = bounded_broadcast(_length_band(names, lo_t, hi_t, max_len))
     pairs = cands.join(band, "lc").select("country", "admin")
     n = default_parallelism(candidates.sparkSession)

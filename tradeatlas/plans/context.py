@@ -104,7 +104,7 @@ class PanelContext:
 
     @cached_property
     def options(self) -> DataFrame:
-        return dimension_options(self.current_decoded, key="panel_id")
+        return dimension_options(self.current_decoded, self.current, key="panel_id")
 
     @cached_property
     def selections(self) -> DataFrame:

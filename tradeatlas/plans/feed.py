@@ -119,3 +119,23 @@ def approx_distinct_series(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return valid.groupBy("panel_id").agg(
         F.approx_count_distinct(series, rsd).alias("n_series"),
         F.approx_count_distinct("country", rsd).alias("n_destinations"))
+
+
+def feed_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations with a value per panel and month, gaps included.
+
+    A month far below ``n_known``, the destinations the panel ever had a value for, was
+    sent partially or not at all.
+    """
+    country = F.when(F.col("value").isNotNull(), F.col("country"))
+    feed = feed_observations(spark, data_dir).select(
+        "panel_id", F.trunc("period", "month").alias("period"), country.alias("country"))
+    # One row per panel, month and destination: at most a few hundred a month.
+    seen = feed.distinct()
+    months = seen.groupBy("panel_id", "period").agg(F.count("country").alias("n_destinations"))
+    spans = seen.groupBy("panel_id").agg(
+        F.sequence(F.min("period"), F.max("period"), F.expr("INTERVAL 1 MONTH")).alias("months"),
+        F.count_distinct("country").alias("n_known"))
+    grid = spans.select("panel_id", F.explode("months").alias("period"), "n_known")
+    return grid.join(months, ["panel_id", "period"], "left").select(
+        "panel_id", "period", F.coalesce("n_destinations", F.lit(0)).alias("n_destinations"), "n_known")

@@ -97,8 +97,10 @@ def top_k(ctx: PanelContext, export_type: str | None = DEFAULT_EXPORT_TYPE,
     rows = map_values(ctx, sel).withColumn(
         "exports_log", log_scale_raw(F.col("exports"), F.col("value_type")))
     rows = rows.withColumn("is_cand", F.col("exports_log").isNotNull())
-    order = (Window.partitionBy("panel_id", *SELECTION, "is_cand")
-             .orderBy(F.col("exports").desc(), "admin", "feature_id"))
+    # Candidates come first, so their ranks need no partition of their own and the
+    # colour range below reuses this shuffle.
+    order = (Window.partitionBy("panel_id", *SELECTION)
+             .orderBy(F.desc("is_cand"), F.desc("exports"), "admin", "feature_id"))
     rows = rows.withColumn("rank", F.when(F.col("is_cand"), F.row_number().over(order)))
     rows = rows.withColumn("rank", F.when(F.col("rank") <= k, F.col("rank")).cast("int"))
     winner_log = F.when(F.col("rank").isNotNull() & is_finite(F.col("exports_log")),

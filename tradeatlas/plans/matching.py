@@ -41,10 +41,19 @@ def matched_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boundary names a panel's map drops, with their best (sub-cutoff) candidate."""
+    """Boundary names a panel's map drops, with their best (sub-cutoff) candidate.
+
+    A panel whose current sheet has no series has no candidate: all names, with nulls.
+    """
     ctx = PanelContext(spark, data_dir)
     best = m.best_country_for_admins(ctx.candidates, ctx.names)
-    return best.filter(F.col("best_score") < m.CUTOFF)
+    # Boundary names are a small fixed set.
+    names = [r.admin for r in ctx.names.select("admin").distinct().collect()]
+    bare = (ctx.current.select("panel_id").join(ctx.candidates, "panel_id", "left_anti")
+            .select("panel_id", F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("admin"),
+                    F.lit(None).cast("string").alias("best_country"),
+                    F.lit(None).cast("double").alias("best_score")))
+    return best.filter(F.col("best_score") < m.CUTOFF).unionByName(bare)
 
 
 def unmatched_series_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCAN_SCHEMA = ("source_file string, record_no bigint, admin string, geometry string")
+SCAN_SCHEMA = ("stem string, source_file string, record_no bigint, admin string, geometry string")
 NULL_SHAPE, POLYGON = 0, 5
 
 
@@ -76,8 +76,8 @@ def decode_shp(data: bytes) -> list[str | None]:
     return out
 
 
-def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict]:
-    """Records of a dBASE table as dicts of stripped text (deleted records skipped)."""
+def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict | None]:
+    """Records of a dBASE table as dicts of stripped text; None for deleted ones."""
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields, pos = [], 32
     while data[pos] != 0x0D:
@@ -88,6 +88,7 @@ def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict]:
     for i in range(n_records):
         rec = data[header_len + i * record_len:header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            rows.append(None)
             continue
         values, off = {}, 1
         for name, width in fields:
@@ -101,31 +102,35 @@ def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
     files = {ext: bytes(content) for ext, content in zip(pdf["ext"], pdf["content"])}
     stem = pdf["stem"].iat[0]
     if "shp" not in files or "dbf" not in files:
-        return pd.DataFrame(columns=["source_file", "record_no", "admin", "geometry"])
+        missing = [ext for ext in ("shp", "dbf") if ext not in files]
+        raise ValueError(f"boundary file set {stem} has no .{' and no .'.join(missing)} file")
     encoding = files.get("cpg", b"latin-1").decode("ascii").strip() or "latin-1"
     shapes = decode_shp(files["shp"])
     attrs = decode_dbf(files["dbf"], encoding)
     name = stem.rsplit("/", 1)[-1] + ".shp"
-    return pd.DataFrame({"source_file": [name] * len(shapes), "record_no": range(len(shapes)),
-                         "admin": [a.get("ADMIN") for a in attrs], "geometry": shapes})
+    kept = [(a.get("ADMIN"), s) for a, s in zip(attrs, shapes, strict=True) if a is not None]
+    return pd.DataFrame({"stem": stem, "source_file": name, "record_no": range(len(kept)),
+                         "admin": [a for a, _ in kept], "geometry": [s for _, s in kept]})
 
 
 def scan_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """(feature_id, source_file, admin, geometry) of every boundary file set below ``folder``.
 
-    feature_id numbers features in file order across files taken by name; the
+    feature_id numbers features in file order across files taken by path; the
     offsets come from per-file counts, so no step orders all features at once.
+    Records marked deleted are skipped with their shapes.  A set without its .shp
+    or .dbf file stops the scan.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.{shp,dbf,cpg}").load(folder)
+             .option("pathGlobFilter", "*.{[sS][hH][pP],[dD][bB][fF],[cC][pP][gG]}").load(folder)
              .select(F.regexp_replace("path", r"\.[^./]+$", "").alias("stem"),
                      F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("ext"),
                      "content"))
     decoded = files.groupBy("stem").applyInPandas(_decode_set, SCAN_SCHEMA)
-    counts = decoded.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source_file",
+    counts = decoded.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("stem").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("stem",
                             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return decoded.join(offsets, "source_file").select(
+    return decoded.join(offsets, "stem").select(
         (F.col("offset") + F.col("record_no")).alias("feature_id"), "source_file", "admin",
         "geometry")

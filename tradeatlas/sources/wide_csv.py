@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: quoted (quotes inside are doubled) or plain.  Nothing is
+# given back once matched, so a line of any width takes one pass.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
@@ -27,12 +29,15 @@ def csv_fields(line: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(f)
-    return F.transform(F.split(line, _SPLIT, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), unquote)
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, line_no, line): every line of every file, numbered from 0 in file order."""
-    lines = (spark.read.text(path)
+    """(file_path, line_no, line): the lines of every file, numbered from 0 in file order.
+
+    Blank lines are skipped and not counted.
+    """
+    lines = (spark.read.text(path).filter(F.col("value").rlike(r"\S"))
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("mid"), F.col("value").alias("line")))

@@ -4,14 +4,10 @@ State folder layout::
 
     observations/run=T/   observations of the sheets of run T
     processed/run=T/      ledger: (sheet_id, panel_id, received_at) committed by run T
-    current/panel_id=P/   current observations of panel P
-
-A run takes the sheets after the last committed one (by received_at, then
-sheet_id).  Its token T names the last committed sheet before it, so a run
-that stopped and is rerun writes to the same partitions and replaces any
-partial output.  Order of steps: observations, then the ledger (the commit),
-then the per-panel upsert of the current table, which is repeated for the
-last committed run on every start, so a stop between commit and upsert heals.
+
+A run takes the sheets that the ledger lacks.  Its token T counts the sheets done
+before it, so a run that stopped and is rerun writes to the same partitions and
+replaces any partial output.  The ledger is written last and is the commit.
 Readers only trust observations of sheets in the ledger.
 """
 
@@ -21,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeatlas.operators.observations import OBS_COLUMNS, current_sheets, unpivot_sheets
-from tradeatlas.plans.sheets import read_current, upsert_current
+from tradeatlas.plans.sheets import CURRENT_COLUMNS
 from tradeatlas.sources.tables import Tables
 
 LEDGER_SCHEMA = "sheet_id bigint, panel_id bigint, received_at timestamp_ntz, run string"
@@ -51,46 +47,39 @@ def committed_observations(spark: SparkSession, state_dir: str) -> DataFrame:
                     "left_semi").select(*OBS_COLUMNS)
 
 
-def _refresh_current(spark: SparkSession, state_dir: str, run: str) -> None:
-    led = ledger(spark, state_dir)
-    touched = led.filter(F.col("run") == run).select("panel_id").distinct()
-    cur = current_sheets(led.join(touched, "panel_id", "left_semi")).select("sheet_id")
-    obs = committed_observations(spark, state_dir).join(cur, "sheet_id", "left_semi")
-    upsert_current(obs, f"{state_dir}/current")
+def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rows of each panel's current sheet among those committed.
+
+    The ledger alone says which sheets count, so a commit replaces a panel's rows at
+    once, also by a sheet without any series, and a stopped run changes nothing.
+    """
+    current = current_sheets(ledger(spark, state_dir)).select("sheet_id")
+    return (committed_observations(spark, state_dir).join(current, "sheet_id", "left_semi")
+            .select(*CURRENT_COLUMNS))
 
 
 def ingest_new_sheets_run(spark: SparkSession, data_dir: str, state_dir: str,
                           until=None) -> str | None:
-    """Process the sheets received after the last committed one (up to ``until``).
+    """Process the sheets that the ledger lacks (received up to ``until``).
 
-    Returns the run token, or None when there was nothing new.
+    Returns the run token, or None when there was nothing new.  The token counts the
+    sheets done before, so a run repeated after a stop overwrites what it had written.
     """
     t = Tables(spark, data_dir)
     led = ledger(spark, state_dir)
-    last = led.agg(F.max(F.struct("received_at", "sheet_id")).alias("m")).first()["m"]
-    if last is not None:
-        # Heal a run that committed its ledger but stopped before the upsert.
-        last_run = led.filter(F.col("sheet_id") == last["sheet_id"]).first()["run"]
-        _refresh_current(spark, state_dir, last_run)
-    run = "start" if last is None else f"after-{last['sheet_id']}"
-    new = t.sheets
-    if last is not None:
-        t0 = F.lit(last["received_at"]).cast("timestamp_ntz")
-        after = (F.col("received_at") > t0) | (
-            (F.col("received_at") == t0) & (F.col("sheet_id") > F.lit(last["sheet_id"])))
-        new = new.filter(after)
+    new = t.sheets.join(led.select("sheet_id"), "sheet_id", "left_anti")
     if until is not None:
         new = new.filter(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
     new = new.select("sheet_id", "panel_id", "file_name", "received_at")
     if new.limit(1).count() == 0:
         return None
+    run = f"after-{led.count()}-sheets"
     cols = t.sheet_columns.join(new.select("sheet_id"), "sheet_id", "left_semi")
     rows = t.sheet_rows.join(new.select("sheet_id"), "sheet_id", "left_semi")
     obs = unpivot_sheets(new, cols, rows).select(*OBS_COLUMNS).withColumn("run", F.lit(run))
     _overwrite_run(obs, f"{state_dir}/observations")
     _overwrite_run(new.select("sheet_id", "panel_id", "received_at").withColumn("run", F.lit(run)),
                    f"{state_dir}/processed")
-    _refresh_current(spark, state_dir, run)
     return run
 
 
@@ -105,9 +94,9 @@ def ingest_new_sheets(spark: SparkSession, data_dir: str, n_runs: int = 4) -> Da
     sheets = Tables(spark, data_dir).sheets
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     micros = sheets.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, received_at)").alias("us"))
-    cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.0)
+    cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.01)
     for cut in [*cuts, None]:
         until = (None if cut is None else
                  F.expr(f"timestampadd(MICROSECOND, {int(cut)}, {epoch})"))
         ingest_new_sheets_run(spark, data_dir, state_dir, until)
-    return read_current(spark, f"{state_dir}/current")
+    return current_table(spark, state_dir)
