@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tradeatlas.llm.common import RecentMemo, WorkerObject, read_corpus
 
 # The labelled sample that reaches the driver: documents per label, longest text.
-SAMPLE_PER_LABEL = 4000
+SAMPLE_PER_LABEL = 3000
 SAMPLE_CHARS = 20_000
 # A feature needs this many toxic sample documents and this ratio of toxic to clean rates.
 LEAST_DOCS = 8
@@ -73,19 +74,23 @@ class ToxicityModel:
 def train(texts: list[str], toxic: list[int], steps: int = 300, rate: float = 0.1,
           shrink: float = 1e-3) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient descent through the noisy-or."""
-    sentences = [[set().union(*map(word_features, set(_WORD.findall(s.lower()))))
-                  for s in _SENTENCE.findall(t)] for t in texts]
     seen = {0: Counter(), 1: Counter()}
-    for doc, label in zip(sentences, toxic):
-        seen[label].update(set().union(*doc))
+    for text, label in zip(texts, toxic):
+        seen[label].update(set().union(*map(word_features, set(_WORD.findall(text.lower())))))
     n_toxic, n_clean = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
     names = sorted(f for f, n in seen[1].items() if n >= LEAST_DOCS
                    and n / n_toxic >= LEAST_RATIO * (seen[0][f] + 0.5) / n_clean)
+    seen.clear()
     index = {f: i for i, f in enumerate(names)}
-    doc_of = np.array([d for d, doc in enumerate(sentences) for _ in doc], int)
-    entries = [(s, index[f]) for s, features in enumerate(f for doc in sentences for f in doc)
-               for f in features if f in index]
-    rows, cols = np.array(entries, int).reshape(-1, 2).T
+    columns = RecentMemo(lambda word: [index[f] for f in word_features(word) if f in index])
+    docs, rows, cols = array("l"), array("l"), array("l")
+    for number, text in enumerate(texts):
+        for sentence in _SENTENCE.findall(text):
+            for column in {c for w in set(_WORD.findall(sentence.lower())) for c in columns[w]}:
+                rows.append(len(docs))
+                cols.append(column)
+            docs.append(number)
+    doc_of, rows, cols = (np.array(x, int) for x in (docs, rows, cols))
     labels = np.array(toxic, float)
     params = np.zeros(len(names))
     mean, square = np.zeros_like(params), np.zeros_like(params)
