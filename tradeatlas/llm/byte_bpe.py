@@ -136,6 +136,13 @@ class MergeTransducer:
                 live.append(start)
         starts += (last,)
         live.append(len(text))
+        if live[0] == 0:  # a token from the very front may still come: nothing is final
+            key = (state.context, text)
+            following = self.states.get(key)
+            if following is None:
+                following = self.states[key] = _State(*key, starts, tuple(live))
+            step = state.steps[byte] = ((), following)
+            return step
         # What all paths from the live places back to the front share is final.
         paths = set(live)
         while len(paths) > 1:
