@@ -10,15 +10,19 @@ overlap that differ in more places still share such a key but for about one in
 
 Documents that share a key are not paired all with all.  Everyone is compared with the
 first document of the key; most groups are then connected.  Only members of different
-components are compared further.  Every link is confirmed on the full shingle sets.
+components are compared further, and of these only pairs whose sketches allow enough
+overlap.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeatlas.llm.common import read_corpus, stored
@@ -30,6 +34,7 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # Pairs of 0.8 overlap exceed either about once in a million.
 MOST_SYMBOLS, MOST_BITS = 30, 18
 SCREEN_SLOTS = 1 << 18
+SKETCH_BITS = 1024
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 63, SYMBOLS, "u8") | np.uint64(1)
@@ -63,32 +68,61 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return ((lowest >> np.uint64(16)) & np.uint64(0x7FFF)).astype("i2")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls in each slot, as 64-bit words.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    slots = (shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype("i8")
+    return np.packbits(np.bincount(slots, minlength=SKETCH_BITS) & 1).view("i8")
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the whole set, and the signature."""
+    """Per document: set size, a fingerprint of the whole set, its sketch and the signature."""
     def run(batches):
         for batch in batches:
             sets = [shingle_set(t.as_py(), words) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([signature(s) for s in sets], pa.list_(pa.int16()))],
-                ["doc_id", "n_shingles", "fingerprint", "symbols"])
+                ["doc_id", "n_shingles", "fingerprint", "sketch", "symbols"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, fingerprint binary, symbols array<smallint>")
+        run, "doc_id bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>, "
+             "symbols array<smallint>")
 
 
 def chunk_keys(classes: DataFrame) -> DataFrame:
-    """(key, id, bits) for every chunk of a signature with each one of its symbols left out."""
+    """(key, id) for every chunk of a signature with each one of its symbols left out."""
     symbols = F.col("symbols")
     keys = F.array(*[
         F.xxhash64(F.lit(chunk * CHUNK_SYMBOLS + out), *[
             symbols[chunk * CHUNK_SYMBOLS + i] for i in range(CHUNK_SYMBOLS) if i != out])
         for chunk in range(CHUNKS) for out in range(CHUNK_SYMBOLS)])
-    bits = F.aggregate(symbols, F.lit(0).cast("long"),
+    return classes.select(F.explode(keys).alias("key"), "id")
+
+
+def _outlines(classes: DataFrame) -> DataFrame:
+    """What tells most pairs apart without their sets: size, sketch and lowest symbol bits."""
+    bits = F.aggregate("symbols", F.lit(0).cast("long"),
                        lambda acc, s: F.shiftleft(acc, 1).bitwiseOR(s.bitwiseAND(F.lit(1).cast("smallint"))))
-    return classes.select("id", bits.alias("bits"), keys.alias("keys")).select(
-        F.explode("keys").alias("key"), "id", "bits")
+    return classes.select("id", "n_shingles", "sketch", bits.alias("bits"))
+
+
+def _may_overlap(left: str, right: str, percent: int) -> Column:
+    """False where the outlines rule out an overlap of ``percent`` of the union."""
+    def both(column: str) -> tuple[Column, Column]:
+        return F.col(f"{left}.{column}"), F.col(f"{right}.{column}")
+
+    def differing(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b))
+
+    sketch_a, sketch_b = both("sketch")
+    apart = reduce(add, [differing(sketch_a[i], sketch_b[i]) for i in range(SKETCH_BITS // 64)])
+    return (differing(*both("bits")) <= MOST_BITS) & (
+        (100 + percent) * apart <= (100 - percent) * add(*both("n_shingles")))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     signed = stored(signatures(docs, words), "signatures")
     # Documents with equal sets are one class, named by its smallest id.
-    classes = stored(signed.filter("n_shingles > 0").groupBy("fingerprint", "symbols")
+    classes = stored(signed.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles", "sketch", "symbols")
                      .agg(F.min("doc_id").alias("id")), "shingle-classes")
     keyed = chunk_keys(classes).repartition("key")
     firsts = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -147,13 +181,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.min_by("component", "id").alias("main"))
              .filter("low < high").select("key", "main"))
-    open_rows = stored(labelled.join(mixed, "key"), "open-keys")
+    open_rows = stored(labelled.join(mixed, "key").join(_outlines(classes), "id"), "open-keys")
     left, right = open_rows.filter("component != main").alias("l"), open_rows.alias("r")
     across = left.join(right, (F.col("l.key") == F.col("r.key"))
                        & (F.col("l.component") != F.col("r.component"))
                        & (F.col("r.id") != F.col("r.first")) & (F.col("l.id") != F.col("l.first"))
                        & ((F.col("r.component") == F.col("r.main")) | (F.col("l.id") < F.col("r.id")))
-                       & (F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= MOST_BITS))
+                       & _may_overlap("l", "r", percent))
     pairs = across.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     more = _confirmed(pairs, classes, sets, percent)
     found = connected_components(links.union(more))
