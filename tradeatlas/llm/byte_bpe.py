@@ -28,8 +28,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Text can be cut before any white space that follows other characters: no piece
 # spans such a place.  (Python also counts U+001C to U+001F as white space.)
 _CHUNK = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# States kept per worker before the transducer starts anew.
+# States, and answers on pairs of tokens, kept per worker before they are built anew.
 STATES_KEPT = 200_000
+PAIRS_KEPT = 400_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -61,6 +62,10 @@ def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> Iterator[list[bytes]]
         parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2:]]
 
 
+# A token's outermost parts while it is built, each with the rank at which it grows.
+_Edge = list[tuple[bytes, int]]
+
+
 class _State:
     """Bytes read but not final, after the last final token."""
 
@@ -81,19 +86,25 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.open_ends = {t[:n] for t in ranks for n in range(1, len(t))}
-        self.edges: dict[bytes, tuple[tuple[bytes, ...], ...] | None] = {}
+        self.edges: dict[bytes, tuple[_Edge, _Edge] | None] = {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.start = _State(b"", b"", (0,), (0,))
         self.states = {(b"", b""): self.start}
 
-    def _edges(self, token: bytes) -> tuple[tuple[bytes, ...], ...] | None:
-        """First and last parts of ``token`` while merging builds it; None if it never does."""
+    def _edges(self, token: bytes) -> tuple[_Edge, _Edge] | None:
+        """First and last parts of ``token`` while merging builds it; None if it never does.
+
+        Each part comes with the rank at which it grows into the next one.
+        """
         if token not in self.edges:
             history = list(merge_by_rank(token, self.ranks))
+            sides = [list(dict.fromkeys(parts[i] for parts in history)) for i in (0, -1)]
             self.edges[token] = None if len(history[-1]) > 1 else tuple(
-                tuple(dict.fromkeys(parts[i] for parts in history)) for i in (0, -1))
+                [(part, self.ranks[grown] if grown else len(self.ranks))
+                 for part, grown in zip(side, [*side[1:], None])] for side in sides)
         return self.edges[token]
 
     def _follows(self, left: bytes, right: bytes) -> bool:
@@ -102,65 +113,75 @@ class MergeTransducer:
         It does unless a part at the end of ``left`` joins one at the start of
         ``right`` before either has grown on.
         """
-        ranks, none = self.ranks, len(self.ranks)
-        if self._edges(right) is None:
+        edges = self._edges(right)
+        if edges is None:
             return False
         if not left:
             return True
-        ends, heads = self._edges(left)[1], self._edges(right)[0]
-        i = j = 0
+        rank_of, none = self.ranks.get, len(self.ranks)
+        ends, heads = iter(self._edges(left)[1]), iter(edges[0])
+        (end, end_grows), (head, head_grows) = next(ends), next(heads)
         while True:
-            across = ranks.get(ends[i] + heads[j], none)
-            left_grows = ranks[ends[i + 1]] if i + 1 < len(ends) else none
-            right_grows = ranks[heads[j + 1]] if j + 1 < len(heads) else none
-            if across < left_grows and across <= right_grows and across < none:
+            across = rank_of(end + head, none)
+            if across < end_grows and across <= head_grows:
                 return False
-            if left_grows == right_grows == none:
+            if end_grows == head_grows == none:
                 return True
-            if left_grows <= right_grows:
-                i += 1
+            if end_grows <= head_grows:
+                end, end_grows = next(ends)
             else:
-                j += 1
+                head, head_grows = next(heads)
 
-    def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        text, starts = state.pending + bytes((byte,)), state.starts
-        ranks, open_ends = self.ranks, self.open_ends
-        live = []
-        last = None
+    def _last_start(self, state: _State, text: bytes) -> int:
+        """Where the last token of ``text`` starts."""
+        ranks, starts, pairs = self.ranks, state.starts, self.pairs
         for start in state.live:
             token = text[start:]
-            if last is None and token in ranks and self._follows(
-                    text[starts[start]:start] if start else state.context, token):
-                last = start
-            if token in open_ends:
-                live.append(start)
-        starts += (last,)
+            if token in ranks:
+                pair = (text[starts[start]:start] if start else state.context, token)
+                follows = pairs.get(pair)
+                if follows is None:
+                    if len(pairs) >= PAIRS_KEPT:
+                        pairs.clear()
+                    follows = pairs[pair] = self._follows(*pair)
+                if follows:
+                    return start
+        raise ValueError(f"no token ends at byte {text[-1]}")
+
+    def _state(self, context: bytes, pending: bytes, starts: tuple[int, ...],
+               live: tuple[int, ...]) -> _State:
+        key = (context, pending)
+        found = self.states.get(key)
+        if found is None:
+            found = self.states[key] = _State(context, pending, starts, live)
+        return found
+
+    def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
+        text, open_ends = state.pending + bytes((byte,)), self.open_ends
+        starts = (*state.starts, self._last_start(state, text))
+        live = [start for start in state.live if text[start:] in open_ends]
         live.append(len(text))
-        if live[0] == 0:  # a token from the very front may still come: nothing is final
-            key = (state.context, text)
-            following = self.states.get(key)
-            if following is None:
-                following = self.states[key] = _State(*key, starts, tuple(live))
-            step = state.steps[byte] = ((), following)
-            return step
-        # What all paths from the live places back to the front share is final.
-        paths = set(live)
-        while len(paths) > 1:
-            end = max(paths)
-            paths.remove(end)
-            paths.add(starts[end])
-        final = end = paths.pop()
-        emitted = []
-        while end:
-            emitted.append(ranks[text[starts[end]:end]])
-            end = starts[end]
-        context = text[starts[final]:final] if final else state.context
-        key = (context, text[final:])
-        following = self.states.get(key)
-        if following is None:
-            following = self.states[key] = _State(
-                *key, (0, *[s - final for s in starts[final + 1:]]), tuple([i - final for i in live]))
-        step = state.steps[byte] = (tuple(reversed(emitted)), following)
+        emitted, context = [], state.context
+        if live[0]:  # else a token from the very front may still come: nothing is final
+            # What all paths from the live places back to the front share is final.
+            final = live[-1]
+            for other in live:
+                while final != other:
+                    if final > other:
+                        final = starts[final]
+                    else:
+                        other = starts[other]
+            if final:
+                context = text[starts[final]:final]
+                end = final
+                while end:
+                    emitted.append(self.ranks[text[starts[end]:end]])
+                    end = starts[end]
+                emitted.reverse()
+                text = text[final:]
+                starts = (0, *[s - final for s in starts[final + 1:]])
+                live = [i - final for i in live]
+        step = state.steps[byte] = (tuple(emitted), self._state(context, text, starts, tuple(live)))
         return step
 
     def _flush(self, state: _State) -> tuple[int, ...]:
