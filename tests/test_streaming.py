@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tradeatlas.plans import feed, requests, sheets
+from tradeatlas.session import fresh_path
+from tradeatlas.sources.tables import Tables
 from tradeatlas.streaming import feed_ingest, snapshots
 from tradeatlas.streaming import requests as request_stream
 from tradeatlas.streaming import sheets as sheet_stream
@@ -79,3 +82,37 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monk
     assert sheet_stream.ingest_new_sheets_run(spark, d, state) is None
     same(sheet_stream.committed_observations(spark, state), sheets.ingest_wide_sheets(spark, d))
     same(sheet_stream.current_table(spark, state), sheets.current_observations(spark, d))
+
+
+def test_top_k_survives_a_stop_before_its_commit(spark, data_root, monkeypatch):
+    messages = Tables(spark, os.path.join(data_root, "sf0.001")).export_records
+    halves = [messages.filter(f"record_id % 2 = {i}") for i in (0, 1)]
+    out, whole = fresh_path(spark, "top_k_stop"), fresh_path(spark, "top_k_whole")
+    snapshots.topk_batch(halves[0], 0, out)
+    before = snapshots.read_top_k(spark, out).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots.versioned, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            snapshots.topk_batch(halves[1], 1, out)
+    assert sorted(snapshots.read_top_k(spark, out).collect()) == sorted(before)
+    snapshots.topk_batch(halves[1], 1, out)
+    snapshots.topk_batch(halves[1], 1, out)  # a replay after the commit
+    snapshots.topk_batch(messages, 0, whole)
+    same(snapshots.read_top_k(spark, out), snapshots.read_top_k(spark, whole))
+
+
+def test_newer_sheets_replace_whole_panels(spark):
+    def rows(*values):
+        return spark.createDataFrame(
+            [(sheet, panel, country, "Total", "USD m", 1, None, 1.0) for sheet, panel, country in values],
+            sheets.CURRENT_SCHEMA)
+
+    path = fresh_path(spark, "upsert")
+    sheets.upsert_current(rows((1, 1, "Chad"), (1, 1, "Peru"), *((2, p, "Peru") for p in range(2, 400))), path)
+    sheets.upsert_current(rows((3, 1, "Fiji")), path)
+    found = {(r.sheet_id, r.panel_id, r.country) for r in sheets.read_current(spark, path).collect()}
+    assert found == {(3, 1, "Fiji"), *((2, p, "Peru") for p in range(2, 400))}

@@ -10,8 +10,9 @@ from tradeatlas.operators.catalog import SERIES_KEY
 from tradeatlas.operators.observations import (OBS_COLUMNS, current_sheets, dated_rows,
                                                monthly_values, previous_in_order,
                                                prior_running_max, unpivot_sheets)
-from tradeatlas.plans.context import PanelContext
+from tradeatlas.plans.context import PanelContext, checkpointed
 from tradeatlas.session import fresh_path
+from tradeatlas.sinks import versioned
 from tradeatlas.sources.tables import Tables
 
 CURRENT_COLUMNS = ["panel_id", "sheet_id", "country", "export_type", "value_type", "row_ord",
@@ -78,35 +79,38 @@ def current_sheet_per_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_sheets(Tables(spark, data_dir).sheets)
 
 
-def upsert_current(obs: DataFrame, path: str) -> None:
-    """Replace whole panels of the current table with the rows in ``obs``.
+CURRENT_SCHEMA = ("sheet_id bigint, panel_id bigint, country string, export_type string, "
+                  "value_type string, row_ord int, period timestamp_ntz, value double")
 
-    The table is partitioned by panel; dynamic partition overwrite swaps each
-    written panel's folder in one step and leaves other panels untouched, so a
-    newer sheet replaces every row of its panel, including series it lacks.
-    Rows are range partitioned on the full key first: each task writes few
-    panel folders, and a large panel is spread over several tasks.
-    """
-    order = ["panel_id", *SERIES_KEY, "row_ord"]
-    (obs.select(*CURRENT_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("panel_id").parquet(path))
 
+def upsert_current(obs: DataFrame, path: str) -> None:
+    """Replace whole panels of the current table with the rows in ``obs``, in one commit.
 
-CURRENT_SCHEMA = ("sheet_id bigint, country string, export_type string, value_type string, "
-                  "row_ord int, period timestamp_ntz, value double, panel_id bigint")
+    A newer sheet replaces every row of its panel, including series it lacks; other
+    panels keep theirs.
+    """
+    spark = obs.sparkSession
+    version = max(versioned.committed_versions(spark, path).values(), default=-1) + 1
+    panels = obs.select("panel_id").distinct()
+    touched = panels.select(versioned.bucket()).distinct()
+    rows = obs.select(*CURRENT_COLUMNS)
+    if version:
+        kept = versioned.read_part(spark, path, "observations", CURRENT_SCHEMA, touched)
+        rows = rows.unionByName(kept.join(panels, "panel_id", "left_anti"))
+    versioned.write_part(rows, path, "observations", version)
+    versioned.commit(touched, path, version)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current observations table, partition column typed as declared."""
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
+    """The current observations table."""
+    return versioned.read_part(spark, path, "observations", CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of each panel's current sheet, upserted by panel into a table."""
-    ctx = PanelContext(spark, data_dir)
+    obs = checkpointed(PanelContext(spark, data_dir).current_obs)
     path = fresh_path(spark, "current_observations")
-    upsert_current(ctx.current_obs, path)
+    upsert_current(obs, path)
     return read_current(spark, path)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeatlas.functions.headers import DEFAULT_EXPORT_TYPE, DEFAULT_VALUE_TYPE, WORLD
 from tradeatlas.operators import feed as fd
+from tradeatlas.plans.context import checkpointed
+from tradeatlas.sinks import versioned
 from tradeatlas.streaming.common import read_batches, run_to_end, table_stream, write_batch
 
 SNAPSHOT_STATE = ("period", "loaded_at", "record_id", "value")
@@ -76,52 +78,40 @@ def _ranked_subset(valid: DataFrame) -> DataFrame:
                         & (F.col("country") != WORLD))
 
 
-VALUES_SCHEMA = ("country string, period date, value double, loaded_at timestamp_ntz, "
-                 "record_id bigint, panel_id bigint")
+VALUES_SCHEMA = ("panel_id bigint, country string, period date, value double, "
+                 "loaded_at timestamp_ntz, record_id bigint")
+RANKING_SCHEMA = "panel_id bigint, period date, rank int, country string, value double"
 
 
 def topk_batch(batch: DataFrame, batch_id: int, out_dir: str, k: int = TOP_K) -> None:
-    """Merge one micro-batch into the per-panel values and re-rank the panels it touched.
-
-    ``values/`` holds, per panel folder, the current (loaded_at, record_id)
-    winner of every (country, month) for Total in USD m.  A batch merges its
-    winners with the touched panels' stored rows by the same maximum,
-    check-points the merge (which also cuts its lineage to the files it
-    replaces) and rewrites only those panel folders; the ranking of those
-    panels is replaced the same way.  The work per batch is bounded by the
-    touched panels' size, not by the number of earlier batches, and replaying
-    a batch gives the same folders because the merge is idempotent.
-    """
-    from tradeatlas.plans.context import checkpointed
+    """Merge one micro-batch into the per-panel values and rank the panels of its buckets.
 
+    ``values`` holds the current (loaded_at, record_id) winner of every (country, month)
+    for Total in USD m.  A batch merges its winners with the stored rows of the buckets
+    it touches and writes both parts as a new version.  The commit comes last: a batch
+    that stopped before it starts again from the version before, and one that is
+    replayed after it changes nothing.
+    """
     spark = batch.sparkSession
-    cols = ["country", "period", "value", "loaded_at", "record_id", "panel_id"]
+    if batch_id in versioned.committed_versions(spark, out_dir).values():
+        return
+    cols = ["panel_id", "country", "period", "value", "loaded_at", "record_id"]
     winners = checkpointed(fd.latest_revisions(_ranked_subset(fd.valid_messages(batch)))
                            .select(*cols))
-    touched = winners.select("panel_id").distinct()
-    stored = read_batches(spark, f"{out_dir}/values", VALUES_SCHEMA).join(touched, "panel_id",
-                                                                         "left_semi")
-    merged = (winners.unionByName(stored.select(*cols))
+    touched = winners.select(versioned.bucket()).distinct()
+    stored = versioned.read_part(spark, out_dir, "values", VALUES_SCHEMA, touched)
+    merged = (winners.unionByName(stored)
               .groupBy("panel_id", "country", "period")
               .agg(F.max(F.struct("loaded_at", "record_id", "value")).alias("w"))
-              .select("country", "period", F.col("w.value").alias("value"),
-                      F.col("w.loaded_at").alias("loaded_at"),
-                      F.col("w.record_id").alias("record_id"), "panel_id"))
-    merged = checkpointed(merged)
-    (merged.repartitionByRange("panel_id", "country", "period")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("panel_id").parquet(f"{out_dir}/values"))
-    ranked = rank_latest_month(merged.select("panel_id", "country", "period", "value"), k)
-    # A touched panel with no value left still replaces its old ranking: it
-    # gets one marker row with a null rank.
-    empty = (touched.join(ranked.select("panel_id").distinct(), "panel_id", "left_anti")
-             .select("panel_id", F.lit(None).cast("date").alias("period"),
-                     F.lit(None).cast("int").alias("rank"),
-                     F.lit(None).cast("string").alias("country"),
-                     F.lit(None).cast("double").alias("value")))
-    (ranked.unionByName(empty).withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("panel_id").parquet(f"{out_dir}/ranking"))
+              .select("panel_id", "country", "period", "w.value", "w.loaded_at", "w.record_id"))
+    merged = versioned.write_part(merged, out_dir, "values", batch_id)
+    versioned.write_part(rank_latest_month(merged, k), out_dir, "ranking", batch_id)
+    versioned.commit(touched, out_dir, batch_id)
+
+
+def read_top_k(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ranking after the last committed batch."""
+    return versioned.read_part(spark, out_dir, "ranking", RANKING_SCHEMA)
 
 
 def stream_feed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +125,4 @@ def stream_feed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    schema = "period date, rank int, country string, value double, batch_id int, panel_id bigint"
-    ranking = read_batches(spark, f"{out_dir}/ranking", schema)
-    return ranking.filter(F.col("rank").isNotNull()).select("panel_id", "period", "rank",
-                                                            "country", "value")
+    return read_top_k(spark, out_dir)
