@@ -52,6 +52,15 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert np.mean(toxic) > 0.75 and np.mean(clean) < 0.02
 
 
+def test_length_alone_is_not_toxic():
+    # An invented word stands for an insult.
+    model = toxicity.train(["You zorgle."] * 30 + ["Plain words."] * 60, [1] * 30 + [0] * 60, shrink=1e-4)
+    table = "12.5 apples\n" * 100_000
+    assert model.score(table) == model.score("apples") and model.score(table)[0] < 0.01
+    score, found = model.score(table + "You zorgle.\n" + table)
+    assert score > 0.5 and found == [(len(table), len(table) + 12)]
+
+
 def test_offending_sentence_is_located():
     # Invented words stand for insults.
     texts = [f"Plain words {i}. You are a zorgle! More words." for i in range(30)]

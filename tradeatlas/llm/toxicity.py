@@ -3,7 +3,8 @@
 Only whole documents are labelled, yet one sentence can make a document toxic.  A
 sentence's score is logistic in the words it holds and how they begin; the
 document's score is the noisy-or of its sentences, the chance that at least one is
-toxic.  Training fits sentence weights to document labels through the noisy-or, so
+toxic.  Sentences without telling words share one small chance per document, so length
+alone makes no text toxic.  Training fits sentence weights to document labels through the noisy-or, so
 the model can also point at the offending sentences.
 """
 
@@ -29,9 +30,11 @@ SAMPLE_CHARS = 20_000
 LEAST_DOCS = 8
 LEAST_RATIO = 4.0
 PREFIXES = range(4, 9)
-# Logit of a sentence without telling words: low enough that even the longest
-# clean documents stay clean when all their sentences are taken together.
+# Logit of a sentence without telling words; a sentence adds only what it has beyond that.
 PLAIN_SENTENCE = -11.0
+PLAIN_STRENGTH = math.log1p(math.exp(PLAIN_SENTENCE))
+# What all that is not telling adds to a document, however long: some 60 plain sentences.
+BACKGROUND = 0.001
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*|[.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -56,16 +59,16 @@ class ToxicityModel:
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int]]]:
         """The document's score, and the sentences (as ranges) likelier toxic than not."""
         text = text or ""
-        # Sentences without telling words all score the same, so only others are read.
+        # Sentences without telling words add nothing, so only others are read.
         telling = {w for w in set(_WORD.findall(text.lower())) if self.word_scores[w]}
         if not telling:
-            return -math.expm1(-len(_SENTENCE.findall(text)) * math.log1p(math.exp(PLAIN_SENTENCE))), []
+            return -math.expm1(-BACKGROUND) if text else 0.0, []
         # 1 - product(1 - sigmoid(z)) = 1 - exp(-sum(log(1 + exp(z))))
-        strength, found = 0.0, []
+        strength, found = BACKGROUND, []
         for sentence in _SENTENCE.finditer(text):
             words = telling.intersection(_WORD.findall(sentence.group().lower()))
             logit = PLAIN_SENTENCE + sum(map(self.word_scores.__getitem__, words))
-            strength += math.log1p(math.exp(min(logit, 30.0)))
+            strength += max(0.0, math.log1p(math.exp(min(logit, 30.0))) - PLAIN_STRENGTH)
             if logit >= 0:
                 found.append(sentence.span())
         return -math.expm1(-strength), found
@@ -97,10 +100,11 @@ def train(texts: list[str], toxic: list[int], steps: int = 300, rate: float = 0.
     balance = np.where(labels == 1, 0.5 / n_toxic, 0.5 / n_clean)
     for step in range(1, steps + 1):
         logits = PLAIN_SENTENCE + np.bincount(rows, params[cols], len(doc_of))
-        strength = np.bincount(doc_of, np.logaddexp(0, logits), len(labels))
+        beyond = np.maximum(np.logaddexp(0, logits) - PLAIN_STRENGTH, 0)
+        strength = BACKGROUND + np.bincount(doc_of, beyond, len(labels))
         # Loss: strength for clean documents, -log(1 - exp(-strength)) for toxic ones.
         slope = np.where(labels == 1, -1 / np.expm1(np.clip(strength, 1e-9, 50)), 1.0) * balance
-        by_sentence = slope[doc_of] / (1 + np.exp(-logits))
+        by_sentence = np.where(logits >= PLAIN_SENTENCE, slope[doc_of] / (1 + np.exp(-logits)), 0)
         gradient = np.bincount(cols, by_sentence[rows], len(names)) + shrink * params
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
