@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeatlas.functions.labels import round_tenths
 from tradeatlas.plans import feed, maps, matching, sheets
-from tradeatlas.sources.shapefile import scan_shapefiles
+from tradeatlas.sources.shapefile import delivered_boundaries, scan_shapefiles
 from tradeatlas.sources.wide_csv import scan_wide_csv
 
 
@@ -51,6 +51,18 @@ def test_incomplete_boundary_set_stops_the_scan(spark, tmp_path):
         scan_shapefiles(spark, str(tmp_path)).collect()
 
 
+def test_delivered_folders_are_decoded_and_incomplete_ones_reported(spark, tmp_path):
+    write_set(tmp_path / "a", "Set", [("Kelm", False), ("Gone", True), ("Orsa", False)], upper=True)
+    write_set(tmp_path / "b", "set", [("Vell", False)])
+    files = [(n, f.name, f.read_bytes()) for n, d in ((1, "a"), (2, "b"), (3, "b")) for f in (tmp_path / d).iterdir()
+             if (n, f.suffix) != (3, ".dbf")] + [(4, "total.csv", b"Date")]
+    table = spark.createDataFrame(files, "folder_id long, file_name string, content binary")
+    found = delivered_boundaries(table).orderBy("folder_id", "record_no").collect()
+    assert [(r.folder_id, r.source_file, r.record_no, r.admin, r.missing) for r in found] == [
+        (1, "Set.SHP", 0, "Kelm", None), (1, "Set.SHP", 1, "Orsa", None), (2, "set.shp", 0, "Vell", None),
+        (3, None, None, None, "dbf"), (4, None, None, None, "shp, dbf")]
+
+
 def test_sheet_without_series_has_default_options_and_no_matches(spark, tmp_path):
     d = write_panel(str(tmp_path), {"Notes": ["x"]}, dates=["2024-01-31"], shapes=["China", "Kelm"])
     options = sheets.dimension_options(spark, d).collect()

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCAN_SCHEMA = ("stem string, source_file string, record_no bigint, admin string, geometry string")
+FOLDER_SCHEMA = ("folder_id bigint, source_file string, record_no bigint, admin string, geometry string, "
+                 "missing string")
 NULL_SHAPE, POLYGON = 0, 5
 
 
@@ -98,19 +100,51 @@ def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict | None]:
     return rows
 
 
+def _missing(files: dict[str, bytes]) -> list[str]:
+    return [ext for ext in ("shp", "dbf") if ext not in files]
+
+
+def _features(files: dict[str, bytes]) -> dict:
+    """Columns of the records that are not deleted, in file order."""
+    encoding = files.get("cpg", b"latin-1").decode("ascii").strip() or "latin-1"
+    shapes = decode_shp(files["shp"])
+    attrs = decode_dbf(files["dbf"], encoding)
+    kept = [(a.get("ADMIN"), s) for a, s in zip(attrs, shapes, strict=True) if a is not None]
+    return {"record_no": range(len(kept)), "admin": [a for a, _ in kept], "geometry": [s for _, s in kept]}
+
+
 def _decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
     files = {ext: bytes(content) for ext, content in zip(pdf["ext"], pdf["content"])}
     stem = pdf["stem"].iat[0]
-    if "shp" not in files or "dbf" not in files:
-        missing = [ext for ext in ("shp", "dbf") if ext not in files]
+    if missing := _missing(files):
         raise ValueError(f"boundary file set {stem} has no .{' and no .'.join(missing)} file")
-    encoding = files.get("cpg", b"latin-1").decode("ascii").strip() or "latin-1"
-    shapes = decode_shp(files["shp"])
-    attrs = decode_dbf(files["dbf"], encoding)
     name = stem.rsplit("/", 1)[-1] + ".shp"
-    kept = [(a.get("ADMIN"), s) for a, s in zip(attrs, shapes, strict=True) if a is not None]
-    return pd.DataFrame({"stem": stem, "source_file": name, "record_no": range(len(kept)),
-                         "admin": [a for a, _ in kept], "geometry": [s for _, s in kept]})
+    return pd.DataFrame({"stem": stem, "source_file": name, **_features(files)})
+
+
+def _decode_folder(pdf: pd.DataFrame) -> pd.DataFrame:
+    present = pdf[pdf["content"].notna()]
+    files = {ext: bytes(content) for ext, content in zip(present["ext"], present["content"])}
+    folder = pdf["folder_id"].iat[0]
+    if missing := _missing(files):
+        return pd.DataFrame({"folder_id": [folder], "source_file": None, "record_no": None, "admin": None,
+                             "geometry": None, "missing": ", ".join(missing)})
+    name = present["file_name"][present["ext"] == "shp"].iat[0]
+    return pd.DataFrame({"folder_id": folder, "source_file": name, **_features(files), "missing": None})
+
+
+def delivered_boundaries(data_files: DataFrame) -> DataFrame:
+    """Boundary features of delivered folders, each with one file set, decoded in parallel.
+
+    ``record_no`` is the feature's place in its folder, without deleted records.  A folder
+    that lacks its .shp or .dbf file gives one row, with only ``missing`` filled, which
+    names the file's extension; the other folders are read all the same.
+    """
+    ext = F.lower(F.regexp_extract("file_name", r"\.([^.]+)$", 1))
+    # Other files are listed without their bytes, so no folder goes unreported.
+    files = data_files.select("folder_id", "file_name", ext.alias("ext"),
+                              F.when(ext.isin("shp", "dbf", "cpg"), F.col("content")).alias("content"))
+    return files.groupBy("folder_id").applyInPandas(_decode_folder, FOLDER_SCHEMA)
 
 
 def scan_shapefiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("value_type", T.StringType()),
         T.StructField("admin", T.StringType()),
     ]),
+    "data_files": T.StructType([
+        T.StructField("folder_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 
