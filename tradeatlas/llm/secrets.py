@@ -147,28 +147,45 @@ def scan_documents(spark: SparkSession, data_dir: str, ledger_dir: str | None =
                     listed.alias("spans")))
 
 
-def _masked(text: Column, rule: Rule) -> Column:
-    hidden = F.zip_with(
-        _matches(text, rule, 0), _matches(text, rule, rule.group),
-        lambda whole, part: F.when(F.length(part) >= rule.least,
-                                   F.repeat(F.lit("*"), F.length(whole))).otherwise(whole))
-    return F.array_join(F.zip_with(F.split(text, rule.pattern, -1), hidden,
-                                   lambda gap, match: F.concat(gap, F.coalesce(match, F.lit("")))), "")
+def hidden_runs(findings: DataFrame) -> DataFrame:
+    """Per blob, the union of its findings in text order.
 
+    ``runs`` holds ``shown``, where the readable text before a run begins, and the run's
+    ``start`` and ``end``.  Findings may overlap; a run holds what no earlier one hides.
+    """
+    before = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    return (findings.select("blob", "start", "end").distinct()
+            .withColumn("shown", F.coalesce(F.max("end").over(before), F.lit(0)))
+            .filter("end > shown").withColumn("start", F.greatest("start", "shown"))
+            .groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("shown", "start", "end")))
+                                 .alias("runs")))
+
+
+def masked(text: Column, runs: Column) -> Column:
+    """``text`` with the characters of all ``runs`` replaced by asterisks."""
+    def between(points: Column, start: Column, length: Column) -> Column:
+        # The mark in front is taken for the byte order, so one in the text stays.
+        part = F.substring(points, (4 * start + 1).cast("int"), (4 * length).cast("int"))
+        return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), part), "UTF-32")
+
+    def hide(points: Column) -> Column:
+        parts = F.transform(runs, lambda r: F.concat(
+            between(points, r["shown"], r["start"] - r["shown"]),
+            F.repeat(F.lit("*"), (r["end"] - r["start"]).cast("int"))))
+        last = F.element_at(runs, -1)["end"]
+        return F.concat(F.array_join(parts, ""), between(points, last, F.length(points) / 4 - last))
 
-def masked(text: Column, rules=RULES) -> Column:
-    """``text`` with every secret's characters replaced by asterisks."""
-    for rule in rules:
-        text = _masked(text, rule)
-    return text
+    # Four bytes per code point: parts are found without reading the text from its start.
+    # The array makes the lambda's argument, which is encoded once and not for every run.
+    return F.transform(F.array(F.encode(text, "UTF-32")), hide)[0]
 
 
 def mask_documents(docs: DataFrame, ledger_dir: str | None = None) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked; all else stays as it is."""
     path = ledger_dir or fresh_path(docs.sparkSession, "secret-ledger")
-    found = (ledger_findings(update_ledger(docs, path, run=path.rsplit("-", 1)[-1]))
-             .select("blob").distinct().withColumn("found", F.lit(True)))
+    found = hidden_runs(ledger_findings(update_ledger(docs, path, run=path.rsplit("-", 1)[-1])))
     rows = docs.select(F.struct("*").alias("row"), blob_id(F.col("text")).alias("blob"))
-    text = F.when(F.col("found"), masked(F.col("row.text"))).otherwise(F.col("row.text"))
+    text = (F.when(F.col("runs").isNotNull(), masked(F.col("row.text"), F.col("runs")))
+            .otherwise(F.col("row.text")))
     return rows.join(found, "blob", "left").select(*[
         text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
