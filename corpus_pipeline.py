@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept,
 and the folder with the label and benchmark tables.  It returns the documents it keeps,
-with all their columns; the last one returns token ids.  Results are written between
+with all their columns; the last one returns token ids and decodes them again.  Results are written between
 stages, so a stopped run loses one stage at most.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeatlas.llm import byte_bpe, decontamination, near_duplicates, secrets, toxicity
 from tradeatlas.llm.common import read_corpus, stored
@@ -40,11 +39,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text: ``doc_id``, ``n_tokens``, ``ids`` (32-bit little-endian)."""
+    """Token ids of every text, and the SHA-256 of the text that they decode to.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (32-bit little-endian) and ``decoded_sha256``.
+    """
     ranks = byte_bpe.load_ranks(
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.encode_documents(docs, ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return byte_bpe.token_digests(docs, ranks, with_ids=True).select(
+        "doc_id", "n_tokens", "ids", "decoded_sha256")
 
 
 STAGES = [

@@ -308,8 +308,11 @@ def tokenize_documents(spark: SparkSession, data_dir: str, ranks_path: str | Non
     return token_digests(read_corpus(spark, data_dir, "documents"), load_ranks(path))
 
 
-def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode and decode ``docs`` in one pass; see ``tokenize_documents``."""
+def token_digests(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = False) -> DataFrame:
+    """Encode and decode ``docs`` in one pass; see ``tokenize_documents``.
+
+    ``with_ids`` adds the column ``ids`` as ``encode_documents`` returns it.
+    """
     shared = WorkerObject(docs.sparkSession, lambda r: (Encoder(r), token_table(r)), ranks)
 
     def run(batches):
@@ -321,8 +324,10 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
                 "ids_sha256": [sha256(i).hexdigest() for i in ids],
-                "decoded_sha256": [sha256(d).hexdigest() for d in decoded]})
+                "decoded_sha256": [sha256(d).hexdigest() for d in decoded],
+                **({"ids": pa.array(ids, pa.large_binary())} if with_ids else {})})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+        + (", ids binary" if with_ids else ""))
