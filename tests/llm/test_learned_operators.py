@@ -91,6 +91,17 @@ def test_main_text_of_pages(spark):
                      2: "", 3: "", 4: "just text <"}
 
 
+def test_names_around_an_article_do_not_hide_it():
+    text = "This paragraph has enough plain words to look like part of an article."
+    reply = "A reader wrote that this was the best text of the whole long year."
+    page = f"""<html class="no-ads"><body class="single no-sidebar"><div class="widget-area"><p>{text}</p>
+<article><h1>Bread</h1><p>{text}</p><div class="comments"><p>{reply}</p></div></article></div>
+<div class="comments"><article class="comment"><p>{reply}</p></article></div>
+<div class="sidebar"><p>{reply}</p></div></body></html>"""
+    assert html_text.main_text(page) == f"{text}\nBread\n{text}"
+    assert html_text.main_text(f'<body class="no-sidebar"><p>{text}</p></body>') == text
+
+
 def test_cut_is_minimal_on_small_graphs():
     rng = np.random.default_rng(3)
     for _ in range(30):

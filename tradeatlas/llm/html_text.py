@@ -42,6 +42,8 @@ BOILERPLATE_NAMES = re.compile(
     r"|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|share|social"
     r"|related|newsletter|subscribe|login|search|copyright|disclaimer)(?:$|[\W_])", re.IGNORECASE)
 NAME_COST = -8.0
+# Names on these describe the layout of the whole page, as in <body class="no-sidebar">.
+WHOLE_PAGE = frozenset(("html", "body", "main"))
 LINK_COST = -5.0
 SAME_CONTAINER, NEXT_BLOCK = 2.0, 0.5
 
@@ -58,8 +60,13 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
-    # Open elements: name, cost of all names and elements so far, nearest container.
-    stack = [("", 0.0, 0)]
+    # Open elements: name, number, nearest container, whether within an article.
+    stack = [("", 0, 0, False)]
+    # By number: the element around, its own cost, the cost of its names.  An element that
+    # holds an article is a frame of the content, whatever its names say, so it loses the
+    # latter; articles within articles, or named as boilerplate, are comments and teasers.
+    around, costs, name_costs, frames = [0], [0.0], [0.0], {0}
+    element_of: list[int] = []
     links = containers = 0
 
     def close_block() -> None:
@@ -68,7 +75,8 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             share = min(1.0, linked / max(1, sum(map(len, parts))))
             length = math.log2(1 + len(text.split())) - 1.0
-            blocks.append(Block(text, stack[-1][1] + length + LINK_COST * share, stack[-1][2]))
+            blocks.append(Block(text, length + LINK_COST * share, stack[-1][2]))
+            element_of.append(stack[-1][1])
         parts.clear()
         linked = 0
 
@@ -101,17 +109,27 @@ def text_blocks(page: str) -> list[Block]:
             links = 0
             if stack[-1][0] == "p":  # a paragraph ends where the next block starts
                 stack.pop()
-            _, cost, container = stack[-1]
-            cost += ELEMENT_COSTS.get(name, 0.0)
-            names = " ".join(_NAMES.findall(markup.group(4)))
-            if names and BOILERPLATE_NAMES.search(names):
-                cost += NAME_COST
+            _, outer, container, in_article = stack[-1]
+            names = " ".join(_NAMES.findall(markup.group(4))) if name not in WHOLE_PAGE else ""
+            named = bool(names and BOILERPLATE_NAMES.search(names))
+            if name == "main" or name == "article" and not (named or in_article):
+                frame = outer
+                while frame not in frames:
+                    frames.add(frame)
+                    frame = around[frame]
+            around.append(outer)
+            costs.append(ELEMENT_COSTS.get(name, 0.0))
+            name_costs.append(NAME_COST if named else 0.0)
             if name not in ("p", "li") and name[:1] != "h":
                 containers += 1
                 container = containers
-            stack.append((name, cost, container))
+            stack.append((name, len(around) - 1, container, in_article or name == "article"))
     parts.append(page[at:])
     close_block()
+    for number in range(1, len(costs)):
+        costs[number] += costs[around[number]] + (0.0 if number in frames else name_costs[number])
+    for block, element in zip(blocks, element_of):
+        block.score += costs[element]
     return blocks
 
 
