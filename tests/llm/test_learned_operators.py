@@ -43,6 +43,14 @@ def test_texts_without_letters_are_undetermined(spark):
     assert [r.lang_pred for r in rows][:3] == ["und"] * 3 and rows[3].lang_pred in ("xx", "yy")
 
 
+def test_no_document_has_a_language(spark, tmp_path):
+    docs = documents(spark, ["some words", None]).drop("lang").selectExpr("*", "cast(null as string) as lang")
+    for name, table in (("some", docs), ("none", docs.limit(0))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        rows = language_id.document_languages(spark, str(tmp_path / name)).collect()
+        assert len(rows) == table.count() and all(r.lang_pred == "und" and 0 <= r.score <= 1 for r in rows)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     d = f"{data_root}/sf0.1"
     truth = {r.doc_id: r.toxic for r in read_corpus(spark, d, "labels").collect()}

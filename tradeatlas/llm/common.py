@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeatlas.session import fresh_path
@@ -31,6 +36,29 @@ class RecentMemo(dict):
         return value
 
 
+class Vocabulary(dict):
+    """Numbers words by first use."""
+
+    def __missing__(self, word):
+        self[word] = number = len(self)
+        return number
+
+
+def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some rows in a row, and how many each has; row i ends at ``ends[i + 1]``."""
+    starts = ends[rows]
+    counts = ends[rows + 1] - starts
+    before = np.cumsum(counts) - counts
+    return values[np.repeat(starts - before, counts) + np.arange(counts.sum())], counts
+
+
+def some_texts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive texts, about ``size`` bytes or one text at once."""
+    places = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 class WorkerObject:
     """An object that each Python worker makes once, from broadcast plain data, and keeps.
 

@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeatlas.llm.common import read_corpus
+from tradeatlas.llm.common import read_corpus, stored
 
 WINDOW_WORDS = 10
 # Patterns below this length get tables of their own, so that a few short items
 # do not shorten the skips of all others.
 SHORT_PATTERN = 24
-# Item text one search holds in memory; larger benchmarks are searched in parts.
-ITEM_BYTES = 16 << 20
+# Item text one search holds; its tables take about a hundred times as much memory.
+# Larger benchmarks are searched in parts.
+ITEM_BYTES = 4 << 20
 
 # Maps A-Z to a-z and every ASCII byte that is neither letter nor digit to a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -40,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 class PatternSearch:
     """Wu-Manber tables over patterns that map to the items holding them."""
 
-    def __init__(self, patterns: dict[bytes, set[str]]):
+    def __init__(self, patterns: dict[bytes, tuple[str, ...]]):
         self.patterns = patterns
         self.shortest = min(map(len, patterns))
         self.block = max(1, min(8, self.shortest // 2))
@@ -71,13 +72,15 @@ class PatternSearch:
 def build_searches(items: list[tuple[str, str | None]],
                    window: int = WINDOW_WORDS) -> list[PatternSearch]:
     """Searches for every window of the items; an item of fewer words is one window."""
-    short, long = defaultdict(set), defaultdict(set)
+    short, long = {}, {}
     for item_id, text in items:
-        words = words_of(text)
+        words, own = words_of(text), (item_id,)  # shared by all the item's windows
         for i in range(max(1, len(words) - window + 1) if words else 0):
             pattern = b" " + b" ".join(words[i:i + window]) + b" "
-            (short if len(pattern) < SHORT_PATTERN else long)[pattern].add(item_id)
-    return [PatternSearch(dict(p)) for p in (short, long) if p]
+            found = short if len(pattern) < SHORT_PATTERN else long
+            others = found.get(pattern, ())
+            found[pattern] = others if item_id in others else others + own if others else own
+    return [PatternSearch(p) for p in (short, long) if p]
 
 
 def find_items(text: str | None, searches: list[PatternSearch]):
@@ -91,7 +94,7 @@ def find_items(text: str | None, searches: list[PatternSearch]):
             index += joined.count(b" ", at, start)
             at = start
             ranges.append((index, index + pattern.count(b" ") - 2))
-            items |= search.patterns[pattern]
+            items.update(search.patterns[pattern])
     merged: list[list[int]] = []
     for first, last in sorted(ranges):
         if merged and first <= merged[-1][1] + 1:
@@ -103,16 +106,20 @@ def find_items(text: str | None, searches: list[PatternSearch]):
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                    item_bytes: int = ITEM_BYTES) -> DataFrame:
-    """Where windows of ``benchmark`` items occur in ``docs``, one row per document.
+    """Where windows of ``benchmark`` items occur in ``docs``, one row for each of its rows.
 
     Null texts have no words, and items without words are found nowhere.  Repeated
     items count once.  Items travel to the tasks in parts of about ``item_bytes``
-    bytes; with several parts, ``doc_id`` must identify a document.
+    bytes, which bounds a worker's search tables.  With several parts, the rows are
+    stored under a key of their own, by which the parts' findings are joined.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // item_bytes + 1
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    if parts > 1:
+        rows = stored(rows, "searched-documents")
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
                         ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                         ("items", pa.list_(pa.string()))])
 
@@ -125,20 +132,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
             for batch in batches:
                 found = [find_items(t.as_py(), searches) for t in batch.column("text")]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()),
+                    batch.column("row"), batch.column("doc_id").cast(pa.int64()),
                     pa.array([n for n, _, _ in found], pa.int64()),
                     pa.array([[{"first": a, "last": b} for a, b in m] for _, m, _ in found],
                              schema.field("spans").type),
                     pa.array([sorted(i for i in s if i is not None) for _, _, s in found],
                              schema.field("items").type)], schema=schema)
 
-        return docs.select("doc_id", "text").mapInArrow(scan, HITS_SCHEMA)
+        return rows.mapInArrow(scan, f"row bigint, {HITS_SCHEMA}")
 
     if parts == 1:
-        return search_part(0)
-    return reduce(DataFrame.union, map(search_part, range(parts))).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-        F.flatten(F.collect_list("items")).alias("items"))
+        return search_part(0).drop("row")
+    return reduce(DataFrame.union, map(search_part, range(parts))).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.flatten(F.collect_list("items")).alias("items")).drop("row")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

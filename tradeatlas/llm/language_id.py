@@ -202,7 +202,10 @@ def sample_windows(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document, from its text alone."""
+    """``doc_id``, ``lang_pred`` and ``score`` of every document, from its text alone.
+
+    Null and empty texts are ``und``; rows that share an id get a row each.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
@@ -217,8 +220,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, by a network trained on the labelled ones."""
+    """The language of every document, by a network trained on the labelled ones.
+
+    Texts without letters, and all texts when no document has a language, are ``und``.
+    """
     docs = read_corpus(spark, data_dir, "documents")
-    languages, windows = zip(*sample_windows(docs)) if docs.take(1) else ((), ())
-    found = identify_languages(docs, train([bytes(w) for w in windows], list(languages)))
+    sample = sample_windows(docs)
+    found = identify_languages(docs, train([bytes(w) for _, w in sample], [lang for lang, _ in sample]))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

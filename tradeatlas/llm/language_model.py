@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeatlas.llm.common import read_corpus, stored
+from tradeatlas.llm.common import Vocabulary, read_corpus, stored
 
 ORDER = 3
 # Tokens after which a block is closed, and tokens of the corpus for each count task.
@@ -42,14 +42,6 @@ _START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-class Vocabulary(dict):
-    """Numbers words by first use."""
-
-    def __missing__(self, word):
-        self[word] = number = len(self)
-        return number
-
-
 def _packed(array: np.ndarray) -> bytes:
     """Unsigned integers in the fewest bytes that hold them all."""
     return array.astype(np.min_scalar_type(int(array.max()) if len(array) else 0)).tobytes()

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tradeatlas.llm.common import WorkerObject, read_corpus, stored
+from tradeatlas.llm.common import Vocabulary, WorkerObject, gathered, read_corpus, some_texts, stored
 
 # Each element of a list starts galloping where the one at the last multiple of this ended.
 STRIDE = 16
-# Characters of the texts aligned together; words known to a worker, and their characters.
-CHARS_AT_ONCE = 1 << 21
+# Bytes of the texts aligned together; words known to a worker, and their characters.
+BYTES_AT_ONCE = 1 << 21
 LINKS_AT_ONCE = 1 << 22
 WORDS_KEPT, WORD_CHARS_KEPT = 1_000_000, 1 << 25
 
@@ -104,14 +104,6 @@ class PieceTokenizer:
         return [i for t in texts for i in self.model.encode(t[1:], num_threads=1)]
 
 
-class _Words(dict):
-    """Numbers words by first use."""
-
-    def __missing__(self, word):
-        self[word] = number = len(self)
-        return number
-
-
 class WordTable:
     """Token ids of every word met, each with the space before it.
 
@@ -125,7 +117,7 @@ class WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.words, self.chars = _Words(), 0
+        self.words, self.chars = Vocabulary(), 0
         self.ids = [np.zeros(0, np.uint32) for _ in self.tokenizers]
         self.ends = [np.zeros(1, np.int64) for _ in self.tokenizers]
         self.exact = np.zeros(0, bool)
@@ -166,10 +158,7 @@ class WordTable:
 
     def encode(self, i: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a row of words, and how many each has."""
-        starts = self.ends[i][words]
-        counts = self.ends[i][words + 1] - starts
-        before = np.cumsum(counts) - counts
-        return self.ids[i][np.repeat(starts - before, counts) + np.arange(counts.sum())], counts
+        return gathered(self.ids[i], self.ends[i], words)
 
 
 def words_of(text: str) -> list[str]:
@@ -235,15 +224,10 @@ class Aligner:
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[int, int, Alignment]]:
         """Alignments of consecutive texts, with the places of the first and after the last."""
-        start, some, chars = 0, [], 0
-        for text in texts:
-            some.append(text.as_py())
-            chars += len(some[-1] or "")
-            if chars >= CHARS_AT_ONCE:
-                yield start, start + len(some), self.align(some)
-                start, some, chars = start + len(some), [], 0
-        if some:
-            yield start, start + len(some), self.align(some)
+        start = 0
+        for some in some_texts(texts, BYTES_AT_ONCE):
+            yield start, start + len(some), self.align(some.to_pylist())
+            start += len(some)
 
 
 def _pieces(array: np.ndarray, counts: np.ndarray) -> list[bytes]:

@@ -19,20 +19,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tradeatlas.llm.common import MEMO_ENTRIES, WorkerObject, read_corpus, stored
+from tradeatlas.llm.common import Vocabulary, WorkerObject, gathered, read_corpus, some_texts, stored
 from tradeatlas.session import fresh_path
 
 END_ID = 1
-# A file is closed once it holds this many ids.
-FILE_IDS = 1 << 27
+# A file is closed once it holds this many ids or documents.
+FILE_IDS, FILE_DOCS = 1 << 27, 1 << 20
 
 # Constants of the zstandard seekable format: the skippable frame holding the seek
 # table, the number that ends it, and the flag that says entries have checksums.
@@ -44,6 +45,12 @@ DOC_IDS_FRAME = 0x184D2A50
 # Python splits at these characters too, but the tokenizer doesn't see them as white space.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _WORDS = regex.compile(rf"[\S{_NOT_SPACE}]+")
+# Stands between new words; words that hold it are encoded alone.  The vocabulary writes
+# bytes as characters, this one as the second.
+_MARK, _PLAIN_MARK = "\x01", "\u0101"
+# Words known to a worker, their characters, and bytes of the texts encoded together.
+WORDS_KEPT, WORD_CHARS_KEPT = 1_000_000, 1 << 25
+BYTES_AT_ONCE = 1 << 21
 
 
 def _checksum(data: bytes) -> int:
@@ -113,51 +120,87 @@ class TokenFile:
         return ((int(d), self.read(i)) for i, d in enumerate(self.doc_ids))
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that treats words between white space apart.
 
-    The tokenizer encodes each distinct word once while it stays in the memo.
+    The tokenizer encodes each distinct word once while it stays in the vocabulary.  ASCII
+    words are encoded in lower case and apart from the punctuation at their end, as the
+    tokenizer itself takes them; other words, and those that may hold a special token,
+    just as they are.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.memo: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def encode(self, text: str, words_at_once: int = 20_000) -> bytes:
-        odd = any(c in text for c in _NOT_SPACE)
-        words, parts = _WORDS.findall(text) if odd else text.split(), []
-        for i in range(0, len(words), words_at_once):
-            some = words[i:i + words_at_once]
-            if len(self.memo) > MEMO_ENTRIES:
-                self.memo.clear()
-            self._learn([w for w in dict.fromkeys(some) if w not in self.memo])
-            parts += map(self.memo.__getitem__, some)
-        return b"".join(parts)
+        # Lower-case ASCII letters stay as they are, so they need no normalising or splitting.
+        self.plain = Tokenizer.from_file(tokenizer_path)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        self._clear()
+
+    def _clear(self) -> None:
+        self.words, self.parts, self.chars = Vocabulary(), Vocabulary(), 0
+        self.parts_of = np.zeros((0, 2), np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids, four bytes each; null and empty texts have none."""
+        if len(self.words) > WORDS_KEPT or self.chars > WORD_CHARS_KEPT:
+            self._clear()
+        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+        if pc.any(pc.match_substring_regex(texts, f"[{_NOT_SPACE}]")).as_py():
+            words = pa.array([_WORDS.findall(t or "") for t in texts.to_pylist()], pa.list_(pa.string()))
+        found = words.flatten().dictionary_encode()
+        known = np.fromiter(map(self.words.__getitem__, found.dictionary.to_pylist()), np.int64,
+                            len(found.dictionary))
+        texts_end = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        self._split(list(self.words)[len(self.parts_of):])
+        self._learn(list(self.parts)[len(self.ends) - 1:])
+        ids, counts = gathered(self.ids, self.ends, self.parts_of[known[found.indices.to_numpy()]].ravel())
+        ends = np.concatenate([[0], np.cumsum(counts)])[2 * texts_end].tolist()
+        return [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
+
+    def _split(self, words: list[str]) -> None:
+        """Number the parts of new words."""
+        parts = []
+        for word in words:
+            stem, tail = word, ""
+            if word.isascii() and "<|" not in word:
+                stem = word.rstrip(".,;:!?")
+                stem, tail = (stem.lower(), word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+            parts += stem, tail
+        self.parts_of = np.concatenate([self.parts_of, np.fromiter(
+            map(self.parts.__getitem__, parts), np.int64, len(parts)).reshape(-1, 2)])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words.
-
-        Punctuation after a letter is a token of its own, so words are encoded without it;
-        ASCII words are lower-cased first, as the tokenizer does.
-        """
-        split = []
-        for word in words:
-            stem = word.rstrip(".,;:!?")
-            stem = stem if stem and stem[-1].lower().isalpha() else word
-            split.append((stem.lower() if stem.isascii() else stem, word[len(stem):]))
-        if len(self.stems) > MEMO_ENTRIES:
-            self.stems.clear()
-        new = [part for part in dict.fromkeys(chain.from_iterable(split)) if part not in self.stems]
-        # One call encodes all of them; their ids are told apart by where they start.
-        encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        starts = np.array([start for start, _ in encoded.offsets])
-        cuts = [0, *np.searchsorted(starts, np.cumsum([len(part) + 1 for part in new])).tolist()]
-        ids = np.array(encoded.ids, "<u4")
-        for part, first, last in zip(new, cuts, cuts[1:]):
-            self.stems[part] = ids[first:last].tobytes()
-        for word, (stem, tail) in zip(words, split):
-            self.memo[word] = self.stems[stem] + self.stems[tail]
+        """Encode new words, all plain ones and all others in one call each."""
+        self.chars += sum(map(len, words))
+        plain = np.array([w.isascii() and w.isalpha() for w in words], bool)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        parts = [self._encode(self.plain, _PLAIN_MARK, [w for w, p in zip(words, plain) if p]),
+                 self._encode(self.tokenizer, _MARK, [w for w, p in zip(words, plain) if not p])]
+        ids, counts = (np.concatenate(part) for part in zip(*parts))
+        ids, counts = gathered(ids, np.concatenate([[0], np.cumsum(counts)]), np.argsort(order))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+
+    def _encode(self, tokenizer: Tokenizer, mark: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, told apart by a mark that is a word of its own."""
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        (end,) = _ids(tokenizer, mark)
+        ids = np.array(_ids(tokenizer, f" {mark} ".join(w if mark not in w else "" for w in words)), np.uint32)
+        marks = np.flatnonzero(ids == end)
+        counts = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        ids = np.delete(ids, marks)
+        for i, word in enumerate(words):
+            if mark in word:
+                own = _ids(tokenizer, word)
+                ids = np.insert(ids, counts[:i].sum(), own)
+                counts[i] = len(own)
+        return ids, counts
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
@@ -180,10 +223,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
         encoder, out = shared.get(), None
         for batch in batches:
             done = []
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            encoded = chain.from_iterable(map(encoder.encode, some_texts(batch.column("text"), BYTES_AT_ONCE)))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 out = out or TokenFileWriter(folder)
-                out.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
-                if out.n_ids >= file_ids:
+                out.add(doc_id, ids + end)
+                if out.n_ids >= file_ids or len(out.doc_ids) >= FILE_DOCS:
                     done.append(out.close())
                     out = None
             if done:
