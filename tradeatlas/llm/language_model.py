@@ -20,6 +20,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +39,26 @@ SCORED, COUNTED, DELETED = 0, 1, 2  # what a block's documents are used for
 
 BLOCKS = ("block bigint, use int, n_docs int, n_tokens bigint, doc_ids array<bigint>, lengths binary, "
           "words binary, tokens binary")
+# N-grams are told apart by 56 bits of their hash, enough for many trillions.
+HASH_BITS, UNUSED_BITS = 56, np.uint64(8)
 _START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def _packed(array: np.ndarray) -> bytes:
-    """Unsigned integers in the fewest bytes that hold them all."""
-    return array.astype(np.min_scalar_type(int(array.max()) if len(array) else 0)).tobytes()
+    """Unsigned integers in the fewest bytes that hold them all, compressed.
+
+    The first bytes of all come first, then the second ones and so on, as those alike
+    compress well together.
+    """
+    kind = np.min_scalar_type(int(array.max()) if len(array) else 0)
+    planes = array.astype(kind).view(np.uint8).reshape(len(array), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes, length: int) -> np.ndarray:
-    return np.frombuffer(data, f"<u{len(data) // length}") if length else np.zeros(0, "<u1")
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return planes.reshape(-1, length).T.copy().view(f"<u{len(planes) // length}").ravel() if length else planes
 
 
 class BlockWriter:
@@ -121,7 +131,7 @@ class Block:
     def grams(self, order: int) -> Iterator[np.ndarray]:
         """Hashes of the n-grams that end at each token, for n from 1 to ``order``."""
         grams = self.words
-        yield grams
+        yield grams >> UNUSED_BITS
         for _ in range(1, order):
             before = np.empty_like(grams)
             before[1:] = grams[:-1]
@@ -129,12 +139,12 @@ class Block:
             grams = (before ^ (before >> np.uint64(31))) * _MIX[0] + self.words
             grams = (grams ^ (grams >> np.uint64(29))) * _MIX[1]
             grams ^= grams >> np.uint64(32)
-            yield grams
+            yield grams >> UNUSED_BITS
 
 
 def _bounds(hashes: np.ndarray, tasks: int) -> np.ndarray:
     """Where each task's share of the sorted hashes starts and ends."""
-    edges = np.array([(i << 64) // tasks for i in range(1, tasks)], np.uint64)
+    edges = np.array([(i << HASH_BITS) // tasks for i in range(1, tasks)], np.uint64)
     return np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
 
 
@@ -157,13 +167,14 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
                     "task": pa.array([t for t, _, _ in pieces], pa.int32()),
                     "block": [row["block"]] * len(pieces),
                     "use": pa.array([row["use"]] * len(pieces), pa.int32()),
-                    "grams": [distinct[a:b].tobytes() for _, a, b in pieces],
+                    "size": pa.array([b - a for _, a, b in pieces], pa.int64()),
+                    "grams": [_packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in pieces],
                     "counts": [_packed(counts[a:b]) for _, a, b in pieces]})
 
     def answer(table: pa.Table) -> pa.Table:
-        rows = table.select(["block", "use", "grams", "counts"]).to_pylist()
-        pieces = [np.frombuffer(r["grams"], "<u8") for r in rows]
-        sizes = [len(p) for p in pieces]
+        rows = table.select(["block", "use", "size", "grams", "counts"]).to_pylist()
+        sizes = [r["size"] for r in rows]
+        pieces = [np.cumsum(_unpacked(r["grams"], r["size"]), dtype=np.uint64) for r in rows]
         distinct, places = np.unique(np.concatenate(pieces), return_inverse=True)
         kept, total = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         ends = np.cumsum(sizes)
@@ -185,7 +196,7 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
             "known_kept": pa.array([0] * len(rows) + [int((kept > 0).sum())], pa.int64()),
             "known_total": pa.array([0] * len(rows) + [int((total > 0).sum())], pa.int64())})
 
-    asked = blocks.mapInArrow(ask, "n int, task int, block bigint, use int, grams binary, counts binary")
+    asked = blocks.mapInArrow(ask, "n int, task int, block bigint, use int, size bigint, grams binary, counts binary")
     return stored(asked.groupBy("n", "task").applyInArrow(
         answer, "n int, task int, block bigint, size bigint, kept binary, total binary, "
                "known_kept bigint, known_total bigint"), "lm-counts")
