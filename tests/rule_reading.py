@@ -150,8 +150,11 @@ def bin_of(v, lo, hi):
     return int(np.round(norm * 49))
 
 
-def choropleth(t, panel_id, et="Total", vt="USD m"):
-    sheet = Sheet(t, current_sheet(t, panel_id))
+def choropleth(t, panel_id, et="Total", vt="USD m", at=None):
+    sheet_id = current_sheet(t, panel_id, at)
+    if sheet_id is None:
+        return []
+    sheet = Sheet(t, sheet_id)
     cw = crosswalk(sheet, sorted(set(t["country_shapes"].admin)))
     rows, exporter = map_rows(t, panel_id, sheet, cw)
     out = []

@@ -132,3 +132,21 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], value: str,
     return (ranged.join(tails, [key, "_part"])
             .withColumn("previous", F.coalesce("_prev", "_tail_before"))
             .drop("_part", "_prev", "_tail_before"))
+
+
+def carried_forward(rows: DataFrame, keys: list[str], time: str, order: list[str], value: str) -> DataFrame:
+    """Fills nulls of ``value`` with the last one before in its ``keys``, by ``time``, then ``order``.
+
+    An as-of join is this over the union of both sides.  Rows are first compared within
+    a day, so a key with many rows is spread over its days; a table with one row per key
+    and day then carries the last value on to later days.
+    """
+    rows = rows.withColumn("_day", F.to_date(time))
+    so_far = (Window.partitionBy(*keys, "_day").orderBy(time, *order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = F.when(F.col(value).isNotNull(), F.struct(time, *order, F.col(value).alias("_value")))
+    days = rows.groupBy(*keys, "_day").agg(F.max(known)["_value"].alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    return (rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).join(days, [*keys, "_day"])
+            .withColumn(value, F.coalesce(value, "_before")).drop("_day", "_before"))

@@ -9,6 +9,7 @@ an executor loss does not recompute the scoring.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,8 +74,7 @@ class PanelContext:
 
     @cached_property
     def current_obs(self) -> DataFrame:
-        sheets = self.tables.sheets.join(self.current.select("sheet_id"), "sheet_id", "left_semi")
-        return unpivot_sheets(sheets, self.current_columns, self.current_rows)
+        return unpivot_sheets(self.current, self.current_columns, self.current_rows)
 
     @cached_property
     def has_date_column(self) -> DataFrame:
@@ -94,8 +94,7 @@ class PanelContext:
         newest = Window.partitionBy("sheet_id").orderBy(F.col("row_no").desc())
         rows = (self.current_rows.withColumn("_rn", F.row_number().over(newest))
                 .filter(F.col("_rn") <= n).drop("_rn"))
-        sheets = self.tables.sheets.join(self.current.select("sheet_id"), "sheet_id", "left_semi")
-        return unpivot_sheets(sheets, self.current_columns, rows)
+        return unpivot_sheets(self.current, self.current_columns, rows)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -115,6 +114,12 @@ class PanelContext:
             "panel_id", F.col("value").alias("value_type"))
         return types.join(vts, "panel_id")
 
+    def with_selections(self, selections: DataFrame) -> "PanelContext":
+        """The same context, with other (panel_id, export_type, value_type) to compute maps for."""
+        other = copy(self)
+        other.__dict__["selections"] = selections
+        return other
+
     # -- matching -------------------------------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
@@ -126,17 +131,21 @@ class PanelContext:
 
     @cached_property
     def map_features(self) -> DataFrame:
-        """Matched features in file order, then the exporter's features if absent."""
+        """Matched features in file order, then the exporter's features if absent.
+
+        Boundaries that carry ``panel_id`` belong to that panel alone.
+        """
         cw = self.crosswalk
-        matched = (cw.join(self.boundaries, "admin")
+        place = [c for c in ("panel_id", "admin") if c in self.boundaries.columns]
+        matched = (cw.join(self.boundaries, place)
                    .select("panel_id", "feature_id", "admin", "country",
                            F.lit(False).alias("appended")))
-        panels = (self.tables.panels.select("panel_id", "exporter")
+        panels = (self.exporters
                   .join(self.current.select("panel_id"), "panel_id", "left_semi"))
         has_exporter = (matched.join(panels, "panel_id")
                         .filter(F.col("admin") == F.col("exporter")).select("panel_id").distinct())
         appended = (panels.join(has_exporter, "panel_id", "left_anti")
-                    .join(self.boundaries, F.col("exporter") == F.col("admin"))
+                    .withColumnRenamed("exporter", "admin").join(self.boundaries, place)
                     .select("panel_id", "feature_id", "admin", F.lit(None).cast("string").alias("country"),
                             F.lit(True).alias("appended")))
         rows = matched.unionByName(appended)

@@ -43,7 +43,8 @@ def map_values(ctx: PanelContext, selections: DataFrame) -> DataFrame:
             .join(ctx.exporters, "panel_id", "left"))
 
 
-def _notes(df: DataFrame) -> F.Column:
+def map_notes() -> F.Column:
+    """Why a map row has no value; empty when it has one."""
     return (F.when(F.col("admin") == F.col("exporter"), F.lit("Exporter (no data)"))
             .when(F.col("exports").isNull(), F.lit("No Data"))
             .otherwise(F.lit("")))
@@ -58,7 +59,7 @@ def choropleth(ctx: PanelContext, export_type: str | None = DEFAULT_EXPORT_TYPE,
     group = Window.partitionBy("panel_id", *SELECTION)
     rows = (rows.withColumn("lo", F.min("exports_log").over(group))
             .withColumn("hi", F.max("exports_log").over(group)))
-    rows = (rows.withColumn("note", _notes(rows))
+    rows = (rows.withColumn("note", map_notes())
             .withColumn("color_bin", minmax_bin(F.col("exports_log"), F.col("lo"), F.col("hi")))
             .withColumn("custom_color", ramp_color(F.col("color_bin"))))
     return rows

@@ -24,20 +24,20 @@ def feature_json(map_ord: Column, props: Column, geometry: Column) -> Column:
                     props_json, F.lit(',"geometry":'), geom, F.lit("}"))
 
 
-def map_features_json(map_rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    """(panel_id, map_ord, feature) from map rows and (feature_id, geometry)."""
+def map_features_json(map_rows: DataFrame, shapes: DataFrame, key: str = "panel_id") -> DataFrame:
+    """(key, map_ord, feature) from map rows and (feature_id, geometry)."""
     rows = map_rows.join(shapes.select("feature_id", "geometry"), "feature_id", "left")
     props = F.struct(F.col("admin").alias("ADMIN"), "exports", "exports_log", "note",
                      "custom_color")
-    return rows.select("panel_id", "map_ord",
+    return rows.select(key, "map_ord",
                        feature_json(F.col("map_ord"), props, F.col("geometry")).alias("feature"))
 
 
-def write_collections(features: DataFrame, path: str) -> None:
-    """Write one FeatureCollection file per panel, features in map_ord order."""
-    per_panel = features.groupBy("panel_id").agg(
+def write_collections(features: DataFrame, path: str, key: str = "panel_id") -> None:
+    """Write one FeatureCollection file per ``key``, features in map_ord order."""
+    maps = features.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("map_ord", "feature"))).alias("fs"))
     text = F.concat(F.lit('{"type":"FeatureCollection","features":['),
                     F.array_join(F.transform("fs", lambda f: f["feature"]), ","), F.lit("]}"))
-    (per_panel.select("panel_id", text.alias("value")).repartition("panel_id")
-     .write.mode("overwrite").partitionBy("panel_id").text(path))
+    (maps.select(key, text.alias("value")).repartition(key)
+     .write.mode("overwrite").partitionBy(key).text(path))

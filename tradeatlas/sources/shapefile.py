@@ -46,7 +46,9 @@ def polygon_geojson(rings) -> str | None:
     outers = [[r] for r in rings if _signed_area(r) <= 0]
     holes = [r for r in rings if _signed_area(r) > 0]
     for hole in holes:
-        home = next((poly for poly in outers if _contains(poly[0], hole[0])), None)
+        # An island in a lake has its own holes: the smallest ring around a hole is its home.
+        around = [poly for poly in outers if _contains(poly[0], hole[0])]
+        home = max(around, key=lambda poly: _signed_area(poly[0]), default=None)
         if home is None:
             outers.append([hole])
         else:
