@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from builders import write_panel
+from tradeatlas.operators import matching as operators
 from tradeatlas.plans import matching
 
 SERIES = [re.compile(r"Exports, Autos, (\w+), (.*?), USD m"),
@@ -85,6 +86,27 @@ def test_asymmetry_ties_and_cutoff(spark, scratch):
     assert cand[("Irak", "Iraq")] is True and cand[("Irak", "Iran")] is False
 
 
+def test_letter_index_keeps_every_close_pair_and_few_others(spark, data_root):
+    shapes = spark.read.parquet(os.path.join(data_root, "sf0.01/country_shapes.parquet"))
+    names = sorted({r.admin for r in shapes.collect()} | {"", "zz", "aaaaaaaa"})
+    spellings = sorted({n.upper() for n in names} | {n[1:] for n in names} | {n.replace("a", "e") for n in names})
+    left = spark.createDataFrame([(n,) for n in spellings], "country string")
+    right = spark.createDataFrame([(n,) for n in names], "admin string")
+    pairs = {tuple(r) for r in operators.close_pairs(left, right).collect()}
+    close = {(c, a) for c in spellings for a in names if ratio(c, a) >= 0.7}
+    assert close <= pairs and len(pairs) < 0.1 * len(spellings) * len(names)
+
+
+def test_names_without_a_common_letter_tie_at_zero(spark, scratch):
+    # made-up names
+    headers = {f"Exports, Autos, Total, {c}, USD m": ["1"] for c in ["abc", "qq"]}
+    d = write_panel(scratch, headers, shapes=["xyz", "xyw", "China"])
+    rows = {r.admin: (r.best_country, r.best_score) for r in matching.unmatched_boundaries(spark, d).collect()}
+    assert rows == {"xyz": ("qq", 0.0), "xyw": ("qq", 0.0), "China": ("abc", 0.25)}
+    rows = {r.country: (r.best_admin, r.best_score) for r in matching.unmatched_series_countries(spark, d).collect()}
+    assert rows == {"abc": ("China", 0.25), "qq": ("xyz", 0.0)}
+
+
 def test_spelling_groups_are_connected_components(spark, scratch):
     headers = {f"Exports, Autos, Total, {c}, USD m": ["1"] for c in ["Nigeria", "Iraq", "Peru"]}
     d = write_panel(scratch, headers, shapes=["Niger", "Nigeria", "Irak", "Iraq", "Peru", "Chad"])

@@ -116,3 +116,32 @@ def test_newer_sheets_replace_whole_panels(spark):
     sheets.upsert_current(rows((3, 1, "Fiji")), path)
     found = {(r.sheet_id, r.panel_id, r.country) for r in sheets.read_current(spark, path).collect()}
     assert found == {(3, 1, "Fiji"), *((2, p, "Peru") for p in range(2, 400))}
+
+
+def test_compaction_between_batches_keeps_late_revisions_right(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    want = feed.feed_observations(spark, d)
+    for steps in (1, 5):
+        same(feed_ingest.compact_feed_table(spark, d, steps), want)
+    messages, table = Tables(spark, d).export_records, fresh_path(spark, "late")
+    late = F.pmod(F.xxhash64("record_id"), F.lit(2)) == 0  # old and new revisions on both sides
+    feed_ingest.backfill_feed(messages.filter(late), table, 2)
+    assert feed_ingest.compact_feed(spark, table) == feed_ingest.compact_feed(spark, table) == -1
+    feed_ingest.ingest_batch(messages.filter(~late), 0, table)
+    assert feed_ingest.compacted_upto(spark, table) == -1
+    same(feed_ingest.read_feed_table(spark, table), want)
+    assert feed_ingest.compact_feed(spark, table) == 0
+    same(feed_ingest.read_feed_table(spark, table), want)
+
+
+def test_a_stopped_compaction_is_not_read(spark, data_root, monkeypatch):
+    messages, table = Tables(spark, os.path.join(data_root, "odd")).export_records, fresh_path(spark, "stopped")
+    feed_ingest.backfill_feed(messages, table, 2)
+    before = feed_ingest.read_feed_table(spark, table)
+    with monkeypatch.context() as patch:
+        patch.setattr(feed_ingest, "_digest", lambda rows: (id(rows),))
+        with pytest.raises(ValueError, match="differs"):
+            feed_ingest.compact_feed(spark, table)
+    assert feed_ingest.compacted_upto(spark, table) is None
+    same(feed_ingest.read_feed_table(spark, table), before)
+    assert feed_ingest.compact_feed(spark, fresh_path(spark, "nothing")) is None

@@ -10,8 +10,10 @@ Scale design
 ------------
 * Scores are computed once per distinct (candidate, name) pair, not per panel:
   provider spellings repeat across panels, and the boundary set is fixed.
-* The score can never exceed ``2 * min(la, lc) / (la + lc)``.  Pairs are
-  generated by an equi-join on candidate length against the boundary names
+* A score can never exceed twice the common letters over both lengths.  Pairs
+  that can reach the cutoff are found by an equi-join on their rarest letters,
+  among which such partners must meet.  No pair that could reach it is lost.
+* For lower scores, pairs are bounded by ``2 * min(la, lc) / (la + lc)`` and found by an equi-join on candidate length against the boundary names
   exploded over the lengths their bound allows, so no pair that could reach
   the cutoff is lost and no other pair is formed.  The exploded name side is
   small and bounded (the boundary set does not grow with the data); it is
@@ -23,7 +25,7 @@ Scale design
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeatlas.functions.similarity import score_udf, score_udf_at_least
@@ -72,12 +74,10 @@ def _length_band(names: DataFrame, lo_t: float, hi_t: float | None, max_len: int
 
 
 def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
-                 hi_t: float | None = None, max_len: int | None = None,
-                 floor: float = 0.0) -> DataFrame:
+                 hi_t: float | None = None, max_len: int | None = None) -> DataFrame:
     """(country, admin, score) for distinct pairs whose length bound lies in [lo_t, hi_t).
 
     ``candidates`` has a ``country`` column, ``names`` an ``admin`` column.
-    With ``floor`` > 0, pairs that provably score below it get a null score.
     The pairs are spread round-robin over at least one partition per core
     before the Python scoring step, which would otherwise inherit the
     (possibly single) partition of a small candidate side.
@@ -89,9 +89,51 @@ def scored_pairs(candidates: DataFrame, names: DataFrame, lo_t: float = CUTOFF,
     band = bounded_broadcast(_length_band(names, lo_t, hi_t, max_len))
     pairs = cands.join(band, "lc").select("country", "admin")
     n = default_parallelism(candidates.sparkSession)
-    udf = score_udf if floor <= 0 else score_udf_at_least(floor)
     return pairs.repartition(n).select(
-        "country", "admin", udf(F.col("country"), F.col("admin")).alias("score"))
+        "country", "admin", score_udf(F.col("country"), F.col("admin")).alias("score"))
+
+
+# Letters of names from rare to common; any others count as rarer still.
+RARE_FIRST = "qxjzwvfkpbygchdmtulosrniea"
+
+
+def _letters(text: Column) -> Column:
+    """The letters of ``text``, rarest first, repeated ones told apart by a number.
+
+    A text without letters has one empty entry.
+    """
+    ranked = F.array_sort(F.transform(
+        F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)),
+        lambda c: F.concat(F.char(F.instr(F.lit(RARE_FIRST), c) + 65), c)))
+    numbered = F.transform(ranked, lambda c, i: F.concat(c, (i - F.array_position(ranked, c)).cast("string")))
+    return F.when(F.length(text) == 0, F.array(F.lit(""))).otherwise(numbered)
+
+
+def _letter_index(texts: DataFrame, name: str, cutoff: float) -> DataFrame:
+    """(name, <name>_letters, letter): the letters that a partner reaching ``cutoff`` can't all lack.
+
+    Such a partner shares at least cutoff / (2 - cutoff) of the letters.  With all
+    letters in one order, two partners therefore meet among the first of the others.
+    """
+    size = F.size(f"{name}_letters")
+    first = size - F.ceil(size * (cutoff / (2 - cutoff)) - 1e-9).cast("int") + 1
+    return texts.select(name, _letters(F.col(name)).alias(f"{name}_letters")).select(
+        name, f"{name}_letters", F.explode(F.slice(f"{name}_letters", F.lit(1), F.least(first, size))).alias("letter"))
+
+
+def close_pairs(countries: DataFrame, names: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+    """(country, admin) of distinct texts with enough common letters to score ``cutoff`` (above 0).
+
+    Pairs are found through an index of rare letters, so most others are never formed.
+    """
+    both = F.length("country") + F.length("admin")
+    shortest = F.least(F.length("country"), F.length("admin"))
+    common = F.size(F.array_intersect("country_letters", "admin_letters"))
+    pairs = _letter_index(countries.select("country").distinct(), "country", cutoff).join(
+        bounded_broadcast(_letter_index(names.select("admin").distinct(), "admin", cutoff)), "letter")
+    # The cheap bound by length comes first.
+    return (pairs.filter(2.0 * shortest >= cutoff * both - 1e-9).filter((both == 0) | (2.0 * common >= cutoff * both - 1e-9))
+            .select("country", "admin").distinct())
 
 
 def crosswalk_from(cands_by_panel: DataFrame, names: DataFrame, cutoff: float = CUTOFF,
@@ -102,7 +144,8 @@ def crosswalk_from(cands_by_panel: DataFrame, names: DataFrame, cutoff: float =
     Returns (key, admin, country, score); with ``with_candidates`` every
     passing pair instead, with ``is_best``.
     """
-    pairs = scored_pairs(cands_by_panel, names, cutoff, floor=cutoff).filter(
+    close = close_pairs(cands_by_panel, names, cutoff).repartition(default_parallelism(names.sparkSession))
+    pairs = close.select("country", "admin", score_udf_at_least(cutoff)("country", "admin").alias("score")).filter(
         F.col("score") >= cutoff)
     per_panel = cands_by_panel.select(key, "country").distinct().join(pairs, "country")
     best = (per_panel.groupBy(key, "admin")
