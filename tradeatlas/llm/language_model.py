@@ -37,7 +37,7 @@ FREQUENCY_BUCKETS = 40
 
 SCORED, COUNTED, DELETED = 0, 1, 2  # what a block's documents are used for
 
-BLOCKS = ("block bigint, use int, n_docs int, n_tokens bigint, doc_ids array<bigint>, lengths binary, "
+BLOCKS = ("block bigint, use int, n_docs int, n_tokens bigint, n_words bigint, doc_ids array<bigint>, lengths binary, "
           "words binary, tokens binary")
 # N-grams are told apart by 56 bits of their hash, enough for many trillions.
 HASH_BITS, UNUSED_BITS = 56, np.uint64(8)
@@ -84,7 +84,7 @@ class BlockWriter:
         block = {"block": number, "use": self.use, "n_docs": len(self.doc_ids), "n_tokens": self.n_tokens,
                  "doc_ids": self.doc_ids,
                  "lengths": np.array([len(d) for d in self.documents], "<u4").tobytes(),
-                 "words": np.array(hashes, "<u8").tobytes(),
+                 "n_words": len(hashes), "words": _packed(np.array(hashes, np.uint64) >> UNUSED_BITS),
                  "tokens": _packed(np.concatenate(self.documents))}
         self.clear()
         return block
@@ -126,12 +126,12 @@ class Block:
         self.doc_ids = pa.array(row["doc_ids"], pa.int64())
         self.lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = np.frombuffer(row["words"], "<u8")[_unpacked(row["tokens"], row["n_tokens"])]
+        self.words = _unpacked(row["words"], row["n_words"])[_unpacked(row["tokens"], row["n_tokens"])]
 
     def grams(self, order: int) -> Iterator[np.ndarray]:
         """Hashes of the n-grams that end at each token, for n from 1 to ``order``."""
         grams = self.words
-        yield grams >> UNUSED_BITS
+        yield grams
         for _ in range(1, order):
             before = np.empty_like(grams)
             before[1:] = grams[:-1]
@@ -169,7 +169,8 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
                     "use": pa.array([row["use"]] * len(pieces), pa.int32()),
                     "size": pa.array([b - a for _, a, b in pieces], pa.int64()),
                     "grams": [_packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in pieces],
-                    "counts": [_packed(counts[a:b]) for _, a, b in pieces]})
+                    "counts": pa.array([_packed(counts[a:b]) if row["use"] != SCORED else None
+                                        for _, a, b in pieces], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.select(["block", "use", "size", "grams", "counts"]).to_pylist()
@@ -310,7 +311,9 @@ def score_documents(docs: DataFrame, learn: str, order: int = ORDER,
     sizes = {column: {"tokens": sum(size[u].tokens for u in uses if u in size),
                       "documents": sum(size[u].documents for u in uses if u in size), "words": words or 0}
              for column, uses, words in (("kept", [COUNTED], known[0]), ("total", [COUNTED, DELETED], known[1]))}
-    answers = counts.filter("block is not null").select("block", "n", "task", "size", "kept", "total")
+
+    def answers(column):
+        return counts.filter("block is not null").select("block", "n", "task", "size", column)
 
     def estimates(table, found, column):
         (row,) = table.to_pylist()
@@ -323,7 +326,7 @@ def score_documents(docs: DataFrame, learn: str, order: int = ORDER,
                          "contexts": pa.array([np.concatenate(e.contexts).astype("<u1").tobytes()], pa.binary())})
 
     held_back = blocks.filter(F.col("use") == DELETED)
-    heard = answers.join(held_back.select("block"), "block", "left_semi")
+    heard = answers("kept").join(held_back.select("block"), "block", "left_semi")
     weights = learn_weights(stored(held_back.groupBy("block").cogroup(heard.groupBy("block")).applyInArrow(
         events, "chances binary, contexts binary"), "lm-events"), order, 1 / (sizes["kept"]["words"] + 1))
 
@@ -337,7 +340,7 @@ def score_documents(docs: DataFrame, learn: str, order: int = ORDER,
                          "train_tokens": np.full(len(block.doc_ids), n, np.int64),
                          "base_score": per_doc[1], "score": per_doc[2]})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers("total").groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
                "base_score double, score double")
 
