@@ -152,7 +152,7 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
     """Each block's n-grams with their counts in the training documents, stored.
 
     A row holds the counts of one block's n-grams of one length in one task's share, in
-    the order of their hashes: ``kept`` without and ``total`` with the deleted documents.
+    the order of their hashes: ``total`` in all of them, ``deleted`` in the deleted ones.
     One row per share has no block, and says how many n-grams either count knows.
     """
 
@@ -192,29 +192,32 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
             "task": pa.array([task] * (len(rows) + 1), pa.int32()),
             "block": pa.array([*(r["block"] for r in rows), None], pa.int64()),
             "size": pa.array([*sizes, 0], pa.int64()),
-            "kept": pa.array([*(_packed(kept[p]) for p in places), b""], pa.binary()),
+            "deleted": pa.array([*(_packed((total - kept)[p]) for p in places), b""], pa.binary()),
             "total": pa.array([*(_packed(total[p]) for p in places), b""], pa.binary()),
             "known_kept": pa.array([0] * len(rows) + [int((kept > 0).sum())], pa.int64()),
             "known_total": pa.array([0] * len(rows) + [int((total > 0).sum())], pa.int64())})
 
     asked = blocks.mapInArrow(ask, "n int, task int, block bigint, use int, size bigint, grams binary, counts binary")
     return stored(asked.groupBy("n", "task").applyInArrow(
-        answer, "n int, task int, block bigint, size bigint, kept binary, total binary, "
+        answer, "n int, task int, block bigint, size bigint, deleted binary, total binary, "
                "known_kept bigint, known_total bigint"), "lm-counts")
 
 
 class Estimates:
     """Maximum-likelihood estimates for every token of a block."""
 
-    def __init__(self, block: Block, answers: Iterable[dict], column: str, order: int, sizes: dict):
+    def __init__(self, block: Block, answers: Iterable[dict], order: int, sizes: dict):
         by_length = {}
         for row in sorted(answers, key=lambda r: (r["n"], r["task"])):
-            by_length.setdefault(row["n"], []).append(_unpacked(row[column], row["size"]))
+            counts = _unpacked(row["total"], row["size"]).astype(np.int64)
+            if "deleted" in row:
+                counts -= _unpacked(row["deleted"], row["size"]).astype(np.int64)
+            by_length.setdefault(row["n"], []).append(counts)
         self.counts, self.chances, self.contexts = [], [], []
         context = np.full(len(block.words), sizes["tokens"], np.int64)
         for n, grams in enumerate(block.grams(order), 1):
             _, places = np.unique(grams, return_inverse=True)
-            counts = np.concatenate(by_length[n]).astype(np.int64)[places]
+            counts = np.concatenate(by_length[n])[places]
             self.counts.append(counts)
             self.chances.append(counts / np.maximum(context, 1))
             self.contexts.append(np.minimum(np.ceil(np.log2(context + 1)), FREQUENCY_BUCKETS - 1).astype(np.int64))
@@ -312,13 +315,13 @@ def score_documents(docs: DataFrame, learn: str, order: int = ORDER,
                       "documents": sum(size[u].documents for u in uses if u in size), "words": words or 0}
              for column, uses, words in (("kept", [COUNTED], known[0]), ("total", [COUNTED, DELETED], known[1]))}
 
-    def answers(column):
-        return counts.filter("block is not null").select("block", "n", "task", "size", column)
+    def answers(*columns):
+        return counts.filter("block is not null").select("block", "n", "task", "size", *columns)
 
     def estimates(table, found, column):
         (row,) = table.to_pylist()
         block = Block(row)
-        return block, Estimates(block, found.to_pylist(), column, order, sizes[column])
+        return block, Estimates(block, found.to_pylist(), order, sizes[column])
 
     def events(table: pa.Table, found: pa.Table) -> pa.Table:
         _, e = estimates(table, found, "kept")
@@ -326,7 +329,7 @@ def score_documents(docs: DataFrame, learn: str, order: int = ORDER,
                          "contexts": pa.array([np.concatenate(e.contexts).astype("<u1").tobytes()], pa.binary())})
 
     held_back = blocks.filter(F.col("use") == DELETED)
-    heard = answers("kept").join(held_back.select("block"), "block", "left_semi")
+    heard = answers("total", "deleted").join(held_back.select("block"), "block", "left_semi")
     weights = learn_weights(stored(held_back.groupBy("block").cogroup(heard.groupBy("block")).applyInArrow(
         events, "chances binary, contexts binary"), "lm-events"), order, 1 / (sizes["kept"]["words"] + 1))
 
