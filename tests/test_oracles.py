@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import duckdb_rows, rows_of_spark
-from tradeatlas.plans import feed, series, sheets
+from tradeatlas.plans import feed, merged, series, sheets
 from tradeatlas.plans.oracles import oracle_queries
 
 JOBS = {
@@ -33,6 +33,9 @@ JOBS = {
     "world_series_all_selections": series.world_series_all_selections,
     "display_labels": series.display_labels,
     "dimension_options": sheets.dimension_options,
+    "growth_contributions": series.growth_contributions,
+    "feed_value_history": feed.feed_value_history,
+    "merge_sheets_and_feed": merged.merge_sheets_and_feed,
 }
 
 

@@ -63,7 +63,7 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monk
     middle = cuts[len(cuts) // 2].received_at
     assert sheet_stream.ingest_new_sheets_run(spark, d, state, until=middle) == "after-0-sheets"
 
-    real = sheet_stream._overwrite_run
+    real = sheet_stream.overwrite_run
     calls = {"n": 0}
 
     def failing(df, path):
@@ -72,12 +72,12 @@ def test_incremental_ingest_survives_a_stop_before_commit(spark, data_root, monk
             raise RuntimeError("stopped before the commit")
         real(df, path)
 
-    monkeypatch.setattr(sheet_stream, "_overwrite_run", failing)
+    monkeypatch.setattr(sheet_stream, "overwrite_run", failing)
     try:
         sheet_stream.ingest_new_sheets_run(spark, d, state)
     except RuntimeError:
         pass
-    monkeypatch.setattr(sheet_stream, "_overwrite_run", real)
+    monkeypatch.setattr(sheet_stream, "overwrite_run", real)
     assert sheet_stream.ingest_new_sheets_run(spark, d, state) is not None
     assert sheet_stream.ingest_new_sheets_run(spark, d, state) is None
     same(sheet_stream.committed_observations(spark, state), sheets.ingest_wide_sheets(spark, d))

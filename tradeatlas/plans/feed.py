@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeatlas.functions.headers import DEFAULT_EXPORT_TYPE, DEFAULT_VALUE_TYPE, WORLD
@@ -46,6 +46,29 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("last.loaded_at").alias("latest_loaded_at"))
 
 
+def feed_value_history_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write every value of each series month with the time from and to which it was current.
+
+    Messages are first reduced to one per series month and arrival time, which drops
+    redeliveries before the shuffle.  A message that repeats the value before it adds nothing.
+    """
+    valid = fd.valid_messages(Tables(spark, data_dir).export_records)
+    messages = valid.groupBy(*fd.FEED_KEY, "loaded_at").agg(
+        F.max(F.struct("record_id", "value"))["value"].alias("value"))
+    in_time = Window.partitionBy(*fd.FEED_KEY).orderBy("loaded_at")
+    before = F.lag(F.struct("value")).over(in_time)
+    versions = messages.withColumn("before", before).filter(
+        F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value")))
+    versions.select(*fd.FEED_KEY, F.col("loaded_at").alias("valid_from"),
+                    F.lead("loaded_at").over(in_time).alias("valid_to"), "value").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value the feed ever gave and when it was current, to see the data as of any date."""
+    return feed_value_history_to(spark, data_dir, fresh_path(spark, "feed_value_history"))
+
+
 def dense_panel(feed: DataFrame) -> DataFrame:
     """Every series of a panel over every month from the panel's first to last period.
 

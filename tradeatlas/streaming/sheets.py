@@ -28,7 +28,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_batches(spark, path, schema)
 
 
-def _overwrite_run(df: DataFrame, path: str) -> None:
+def overwrite_run(df: DataFrame, path: str) -> None:
+    """Write the rows of one run; a repeated run replaces what it had written."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(path))
 
@@ -58,6 +59,22 @@ def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
             .select(*CURRENT_COLUMNS))
 
 
+def waiting_sheets(sheets: DataFrame, handled: DataFrame, until=None) -> DataFrame:
+    """Sheets received up to ``until`` that the ledger ``handled`` lacks."""
+    new = sheets.join(handled.select("sheet_id"), "sheet_id", "left_anti")
+    if until is not None:
+        new = new.filter(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
+    return new.select("sheet_id", "panel_id", "file_name", "received_at")
+
+
+def delivery_cuts(sheets: DataFrame, n_runs: int) -> list:
+    """Times that cut the sheets into ``n_runs`` runs of about equal size; the last one is open."""
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    micros = sheets.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, received_at)").alias("us"))
+    cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.01)
+    return [*(F.expr(f"timestampadd(MICROSECOND, {int(cut)}, {epoch})") for cut in cuts), None]
+
+
 def ingest_new_sheets_run(spark: SparkSession, data_dir: str, state_dir: str,
                           until=None) -> str | None:
     """Process the sheets that the ledger lacks (received up to ``until``).
@@ -67,18 +84,15 @@ def ingest_new_sheets_run(spark: SparkSession, data_dir: str, state_dir: str,
     """
     t = Tables(spark, data_dir)
     led = ledger(spark, state_dir)
-    new = t.sheets.join(led.select("sheet_id"), "sheet_id", "left_anti")
-    if until is not None:
-        new = new.filter(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
-    new = new.select("sheet_id", "panel_id", "file_name", "received_at")
+    new = waiting_sheets(t.sheets, led, until)
     if new.limit(1).count() == 0:
         return None
     run = f"after-{led.count()}-sheets"
     cols = t.sheet_columns.join(new.select("sheet_id"), "sheet_id", "left_semi")
     rows = t.sheet_rows.join(new.select("sheet_id"), "sheet_id", "left_semi")
     obs = unpivot_sheets(new, cols, rows).select(*OBS_COLUMNS).withColumn("run", F.lit(run))
-    _overwrite_run(obs, f"{state_dir}/observations")
-    _overwrite_run(new.select("sheet_id", "panel_id", "received_at").withColumn("run", F.lit(run)),
+    overwrite_run(obs, f"{state_dir}/observations")
+    overwrite_run(new.select("sheet_id", "panel_id", "received_at").withColumn("run", F.lit(run)),
                    f"{state_dir}/processed")
     return run
 
@@ -91,12 +105,6 @@ def ingest_new_sheets(spark: SparkSession, data_dir: str, n_runs: int = 4) -> Da
     from tradeatlas.session import fresh_path
 
     state_dir = fresh_path(spark, "sheet_ingest")
-    sheets = Tables(spark, data_dir).sheets
-    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    micros = sheets.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, received_at)").alias("us"))
-    cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.01)
-    for cut in [*cuts, None]:
-        until = (None if cut is None else
-                 F.expr(f"timestampadd(MICROSECOND, {int(cut)}, {epoch})"))
+    for until in delivery_cuts(Tables(spark, data_dir).sheets, n_runs):
         ingest_new_sheets_run(spark, data_dir, state_dir, until)
     return current_table(spark, state_dir)
