@@ -152,8 +152,9 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
     """Each block's n-grams with their counts in the training documents, stored.
 
     A row holds the counts of one block's n-grams of one length in one task's share, in
-    the order of their hashes: ``total`` in all of them, ``deleted`` in the deleted ones.
-    One row per share has no block, and says how many n-grams either count knows.
+    the order of their hashes: ``total`` in all of them, ``deleted`` in the deleted ones
+    (only for blocks of these, as no other block asks for it).  One row per share has no
+    block, and says how many n-grams either count knows.
     """
 
     def ask(batches):
@@ -192,7 +193,8 @@ def count_grams(blocks: DataFrame, order: int, tasks: int) -> DataFrame:
             "task": pa.array([task] * (len(rows) + 1), pa.int32()),
             "block": pa.array([*(r["block"] for r in rows), None], pa.int64()),
             "size": pa.array([*sizes, 0], pa.int64()),
-            "deleted": pa.array([*(_packed((total - kept)[p]) for p in places), b""], pa.binary()),
+            "deleted": pa.array([*(_packed((total - kept)[p]) if r["use"] == DELETED else None
+                                   for r, p in zip(rows, places)), None], pa.binary()),
             "total": pa.array([*(_packed(total[p]) for p in places), b""], pa.binary()),
             "known_kept": pa.array([0] * len(rows) + [int((kept > 0).sum())], pa.int64()),
             "known_total": pa.array([0] * len(rows) + [int((total > 0).sum())], pa.int64())})
