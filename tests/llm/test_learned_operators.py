@@ -110,6 +110,18 @@ def test_names_around_an_article_do_not_hide_it():
     assert html_text.main_text(f'<body class="no-sidebar"><p>{text}</p></body>') == text
 
 
+def test_articles_keep_their_sources_and_sections():
+    text = "This paragraph has enough plain words to look like part of an article."
+    menu = '<ul><li><a href="/">Home</a><li><a href="/b">About us</a></ul>'
+    article = f"""<article><h1>Bread</h1><p>{text}</p><section class="related-work"><p>{text}</p></section>
+<h2>Sources</h2><ul><li><a href="/1">Flour and water</a><li><a href="/2">Salt</a></ul></article>"""
+    reply = '<div id="disqus_thread"><p>A reader wrote that this was the best text of the whole long year.</p></div>'
+    kept = f"Bread\n{text}\n{text}\nSources\nFlour and water\nSalt"
+    teaser = f"<aside><article><p>{text}</p></article></aside>"
+    for page in (f"{menu}{article}{reply}{teaser}", f'<form id="aspnetForm"><div>{menu}</div>{article}{reply}</form>'):
+        assert html_text.main_text(page) == kept
+
+
 def test_cut_is_minimal_on_small_graphs():
     rng = np.random.default_rng(3)
     for _ in range(30):

@@ -36,15 +36,16 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 # How much an element speaks for its text being content (above 0) or boilerplate.
 ELEMENT_COSTS = {"article": 3.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0,
-                 "form": -8.0, "button": -8.0, "dialog": -8.0, "menu": -8.0, "header": -4.0}
+                 "button": -8.0, "dialog": -8.0, "menu": -8.0, "header": -4.0}
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\W_])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|alert|popup"
-    r"|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|share|social"
-    r"|related|newsletter|subscribe|login|search|copyright|disclaimer)(?:$|[\W_])", re.IGNORECASE)
+    r"|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|footer|masthead|comments?|disqus|respond|share|social"
+    r"|related(?![-_]works?\b)|newsletter|subscribe|login|search|copyright|disclaimer)(?:$|[\W_])", re.IGNORECASE)
 NAME_COST = -8.0
 # Names on these describe the layout of the whole page, as in <body class="no-sidebar">.
 WHOLE_PAGE = frozenset(("html", "body", "main"))
-LINK_COST = -5.0
+# Lists of links are menus, but within an article they may be its sources.
+LINK_COST, ARTICLE_LINK_COST = -5.0, -2.5
 SAME_CONTAINER, NEXT_BLOCK = 2.0, 0.5
 
 
@@ -65,6 +66,7 @@ def text_blocks(page: str) -> list[Block]:
     # By number: the element around, its own cost, the cost of its names.  An element that
     # holds an article is a frame of the content, whatever its names say, so it loses the
     # latter; articles within articles, or named as boilerplate, are comments and teasers.
+    # Forms count like names, as some sites put the whole page into one.
     around, costs, name_costs, frames = [0], [0.0], [0.0], {0}
     element_of: list[int] = []
     links = containers = 0
@@ -75,7 +77,7 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             share = min(1.0, linked / max(1, sum(map(len, parts))))
             length = math.log2(1 + len(text.split())) - 1.0
-            blocks.append(Block(text, length + LINK_COST * share, stack[-1][2]))
+            blocks.append(Block(text, length + (ARTICLE_LINK_COST if stack[-1][3] else LINK_COST) * share, stack[-1][2]))
             element_of.append(stack[-1][1])
         parts.clear()
         linked = 0
@@ -119,7 +121,7 @@ def text_blocks(page: str) -> list[Block]:
                     frame = around[frame]
             around.append(outer)
             costs.append(ELEMENT_COSTS.get(name, 0.0))
-            name_costs.append(NAME_COST if named else 0.0)
+            name_costs.append(NAME_COST if named or name == "form" else 0.0)
             if name not in ("p", "li") and name[:1] != "h":
                 containers += 1
                 container = containers
