@@ -54,7 +54,9 @@ def test_runs_and_stops_do_not_matter(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.01"
     whole, cut = fresh_path(spark, "whole"), fresh_path(spark, "cut")
     assert publishing.publish_new_deliveries_run(spark, folder, whole)
-    first = publishing.delivery_cuts(publishing.Tables(spark, folder).sheets, 2)[0]
+    sheets = publishing.Tables(spark, folder).sheets
+    assert publishing.delivery_cuts(sheets, 1) == [None]
+    first = publishing.delivery_cuts(sheets, 2)[0]
     assert publishing.publish_new_deliveries_run(spark, folder, cut, first)
     seen = publishing.published_maps(spark, cut).collect()
     write = publishing.overwrite_run

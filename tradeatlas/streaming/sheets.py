@@ -69,6 +69,8 @@ def waiting_sheets(sheets: DataFrame, handled: DataFrame, until=None) -> DataFra
 
 def delivery_cuts(sheets: DataFrame, n_runs: int) -> list:
     """Times that cut the sheets into ``n_runs`` runs of about equal size; the last one is open."""
+    if n_runs < 2:
+        return [None]
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     micros = sheets.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, received_at)").alias("us"))
     cuts = micros.approxQuantile("us", [i / n_runs for i in range(1, n_runs)], 0.01)
