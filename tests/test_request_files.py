@@ -14,6 +14,7 @@ from test_against_reading import check_rows
 from tradeatlas.operators.observations import carried_forward
 from tradeatlas.plans import request_files
 from tradeatlas.plans.requests import request_sheets
+from tradeatlas.sinks.csv import write_csv_files
 from tradeatlas.sources.tables import Tables
 
 
@@ -115,3 +116,17 @@ def test_downloaded_files(spark, data_root, tables, tmp_path):
     request = max(want, key=lambda i: len(want[i]))
     (file,) = (tmp_path / "files" / f"file_id={files[request]}").glob("*.txt")
     assert file.read_text() == "".join(f"{line}\n" for _, line in want[request])
+
+
+def test_each_file_stands_alone_in_its_folder(spark, tmp_path):
+    """Files of awkward (made-up) names are complete, and nothing but the file is made for each."""
+    names = ["Côte d'Ivoire", "a/b=c", "100%", "", None, " x ", "n" * 40]
+    rows = [(name, i, f'"{name}","{i}"') for name in names for i in (2, 0, 1)]
+    lines = spark.createDataFrame(rows, "admin string, line_no int, line string")
+    write_csv_files(lines, ["admin"], str(tmp_path / "files"))
+    folders = list((tmp_path / "files").iterdir())
+    assert [[f.name for f in folder.iterdir()] for folder in folders] == [["lines.txt"]] * (len(names) - 1)
+    got = {r.admin: r.value for r in spark.read.text(str(tmp_path / "files"), wholetext=True).collect()}
+    for name in filter(None, names):
+        assert got[name] == "".join(f'"{name}","{i}"\n' for i in range(3))
+    assert len(got[None].splitlines()) == 6  # an empty and a missing name share a folder
