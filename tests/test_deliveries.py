@@ -9,6 +9,7 @@ from builders import write_panel
 from pyspark.sql import functions as F
 
 from tradeatlas.functions.labels import round_tenths
+from tradeatlas.operators.observations import unpivot_sheets
 from tradeatlas.plans import feed, maps, matching, sheets
 from tradeatlas.sources.shapefile import delivered_boundaries, scan_shapefiles
 from tradeatlas.sources.wide_csv import scan_wide_csv
@@ -97,3 +98,17 @@ def test_feed_coverage_has_every_month_and_counts_like_the_feed(spark, data_root
             want[panel, at] = len(seen.get((panel, at), ())), len(known.get(panel, ()))
             at = at.replace(year=at.year + at.month // 12, month=at.month % 12 + 1)
     assert found == want
+
+
+def test_tasks_share_the_rows_of_many_small_sheets(spark):
+    """Few bytes of sheets become many observations, which one task must not make alone."""
+    ids = spark.range(0, 40, 1, 1).select(F.col("id").alias("sheet_id"))
+    sheets = ids.withColumn("panel_id", F.col("sheet_id"))
+    columns = ids.select("sheet_id", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("col_no")).withColumn(
+        "header", F.format_string("Exports, Autos, Total, Land%s, USD m", F.char(F.lit(65) + F.col("col_no"))))
+    rows = ids.select("sheet_id", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("row_no")).withColumn(
+        "cells", F.array_repeat(F.col("row_no").cast("string"), 5))
+    made = [r["count"] for r in unpivot_sheets(sheets, columns, rows).groupBy(
+        F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(made) == 40 * 5 * 10
+    assert max(made) <= sum(made) / 2
