@@ -5,13 +5,15 @@ of tokens is itself what merging gives for their joined bytes.  So each prefix o
 a piece has one last token, and a token is final once every continuation passes
 through its end.  The transducer reads a byte at a time, keeps only the bytes that
 are not final yet, and emits tokens as they become final.  Its states and steps are
-built when an input first needs them, then reused.
+built when an input first needs them, then reused.  Words share a state as soon as
+what they began with no longer matters for the tokens to come.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
@@ -27,7 +29,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 # Text can be cut before any white space that follows other characters: no piece
 # spans such a place.  (Python also counts U+001C to U+001F as white space.)
-_CHUNK = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # States, and answers on pairs of tokens, kept per worker before they are built anew.
 STATES_KEPT = 200_000
 PAIRS_KEPT = 400_000
@@ -67,7 +69,7 @@ _Edge = list[tuple[bytes, int]]
 
 
 class _State:
-    """Bytes read but not final, after the last final token."""
+    """Bytes read but not final, after the last final token or one that acts like it."""
 
     __slots__ = ("context", "pending", "starts", "live", "steps", "rest")
 
@@ -93,6 +95,7 @@ class MergeTransducer:
     def _forget(self) -> None:
         self.start = _State(b"", b"", (0,), (0,))
         self.states = {(b"", b""): self.start}
+        self.alike: dict[tuple[bytes, tuple[tuple[bytes, int], ...]], bytes] = {}
 
     def _edges(self, token: bytes) -> tuple[_Edge, _Edge] | None:
         """First and last parts of ``token`` while merging builds it; None if it never does.
@@ -132,6 +135,26 @@ class MergeTransducer:
             else:
                 head, head_grows = next(heads)
 
+    def _context(self, token: bytes, text: bytes) -> bytes:
+        """One token for all that let the same tokens follow as ``token`` does, from ``text`` on.
+
+        Only those parts at its end matter that can join a start of ``text``, and the
+        ranks between which they last.
+        """
+        ends: list[tuple[bytes, int]] = []
+        for end, grows in self._edges(token)[1] if token else ():
+            if not self._joins(end, text):
+                end = b""
+                if ends and not ends[-1][0]:
+                    ends.pop()
+            ends.append((end, grows))
+        return self.alike.setdefault((text, tuple(ends)), token) if any(end for end, _ in ends) else b""
+
+    def _joins(self, end: bytes, text: bytes) -> bool:
+        """Whether ``end`` makes a token with a start of ``text`` or of what may come after it."""
+        return end + text in self.open_ends or any(
+            end + text[:n] in self.ranks for n in range(1, len(text) + 1))
+
     def _last_start(self, state: _State, text: bytes) -> int:
         """Where the last token of ``text`` starts."""
         ranks, starts, pairs = self.ranks, state.starts, self.pairs
@@ -181,6 +204,7 @@ class MergeTransducer:
                 text = text[final:]
                 starts = (0, *[s - final for s in starts[final + 1:]])
                 live = [i - final for i in live]
+        context = b"" if live[0] else self._context(context, text)
         step = state.steps[byte] = (tuple(emitted), self._state(context, text, starts, tuple(live)))
         return step
 
