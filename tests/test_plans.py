@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tradeatlas.operators import matching as m
 from tradeatlas.plans import feed, maps, series
 from tradeatlas.plans.context import PanelContext
+from tradeatlas.sources.tables import SCHEMAS
+from tradeatlas.streaming import feed_ingest
 
 
 def plan_text(df) -> str:
@@ -63,3 +65,13 @@ def test_snapshot_reads_only_the_last_line_per_sheet(spark, data_root):
     rows = ctx.last_rows_obs(1).select("sheet_id", "row_ord").distinct()
     per_sheet = rows.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert per_sheet and all(r.n == 1 for r in per_sheet)
+
+
+def test_feed_batch_is_sorted_once(spark, tmp_path, monkeypatch):
+    messages, plans = str(tmp_path / "messages"), []
+    spark.createDataFrame([], SCHEMAS["export_records"]).write.parquet(messages)
+    monkeypatch.setattr(feed_ingest, "write_batch", lambda df, path, batch_id: plans.append(plan_text(df)))
+    feed_ingest.ingest_batch(spark.read.schema(SCHEMAS["export_records"]).parquet(messages), 0, str(tmp_path))
+    winners = plans[0]
+    assert len(re.findall(r"^\(\d+\) Exchange", winners, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Sort\b(?!Agg)", winners, re.M)) == 1

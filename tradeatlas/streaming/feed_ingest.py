@@ -37,9 +37,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
 
     The batch is read twice (valid and invalid rows) rather than cached: the
     second pass is a selective filter over the batch's files, which measured
-    faster than building an in-memory copy of the whole batch.
+    faster than building an in-memory copy of the whole batch.  A batch seldom revises
+    a month twice, so its messages are shuffled as they are, then sorted once.
     """
-    winners = fd.latest_revisions(fd.valid_messages(batch))
+    winners = fd.latest_revisions(fd.valid_messages(batch).repartition(*fd.FEED_KEY))
     write_batch(winners.select(*fd.FEED_COLUMNS), f"{table_dir}/updates", batch_id)
     bad = fd.dedupe_records(fd.invalid_messages(batch))
     write_batch(bad.select("record_id", "panel_id", "reason", "loaded_at"),
